@@ -52,12 +52,19 @@ def _cut_points(df: DataFrame, key: str, n_rows: int, rows_per_chunk: int) -> li
     return sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
 
 
-def _chunk_of(key: Column, cuts: list[float]) -> Column:
-    """Index of the chunk holding ``key``: the number of cut points not above it."""
+def with_chunk(df: DataFrame, key: Column, cuts: list[float], out_col: str = "_chunk") -> DataFrame:
+    """Add the index of the chunk holding ``key``: the number of cut points not above it.
+
+    Uses MLlib's Bucketizer, a binary search over the sorted cut points.
+    """
     if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(c) for c in cuts])
-    return F.size(F.filter(arr, lambda c: c <= key.cast("double")))
+        return df.withColumn(out_col, F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+    staged = df.withColumn("_bucket_key", key.cast("double"))
+    splits = [float("-inf")] + list(cuts) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket",
+                          handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(out_col, F.col("_bucket").cast("int")).drop("_bucket_key", "_bucket")
 
 
 def positions(df: DataFrame, group_cols: list[str], key: str, tie_cols: list[str],
@@ -68,7 +75,7 @@ def positions(df: DataFrame, group_cols: list[str], key: str, tie_cols: list[str
     """
     n_rows = df.count()
     cuts = _cut_points(df, key, n_rows, rows_per_chunk)
-    chunked = df.withColumn("_chunk", _chunk_of(F.col(key), cuts))
+    chunked = with_chunk(df, F.col(key), cuts)
     order = [F.col(key)] + [F.col(c) for c in tie_cols]
     inner = Window.partitionBy(*group_cols, "_chunk").orderBy(*order)
     if not cuts:
@@ -90,7 +97,7 @@ def exclusive_running_sums(df: DataFrame, key: str, sum_cols: list[str],
     """
     n_rows = df.count()
     cuts = _cut_points(df, key, n_rows, rows_per_chunk)
-    chunked = df.withColumn("_chunk", _chunk_of(F.col(key), cuts))
+    chunked = with_chunk(df, F.col(key), cuts)
     inner = Window.partitionBy("_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     out = chunked
     for c in sum_cols:

@@ -82,3 +82,35 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``opinio`` importable in Python workers (once per application).
+
+    Jobs that run Python on executors (Arrow batch functions) call this. The
+    package is zipped next to the checkpoint folder when that is local, else in
+    the driver's scratch space, and added with ``addPyFile``, which copies it
+    to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else (root if root.startswith("/") else None)
+    target_dir = tempfile.mkdtemp(prefix="opinio-pkg-", dir=local_root) if local_root else tempfile.mkdtemp(prefix="opinio-pkg-")
+    archive = os.path.join(target_dir, "opinio.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("opinio", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
