@@ -1,0 +1 @@
+"""Classifiers: a linear model on TF-IDF features and three neural networks."""

@@ -13,7 +13,7 @@ from opinio.functions.text import tokenize_regex as _tokenize_regex
 from opinio.functions.text import tokenize_whitespace as _tokenize_whitespace
 from opinio.operators import vocabulary as voc
 from opinio.operators.current import current_reviews
-from opinio.session import job_dir, write_table
+from opinio.session import job_dir, stored_table
 from opinio.sources.tables import read_reviews
 
 
@@ -58,7 +58,7 @@ def linear_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current version of every review as a table and return it."""
     out = job_dir(spark, "current_reviews", tables_dir)
-    return write_table(current(spark, tables_dir), out)
+    return stored_table(spark, out, lambda: current(spark, tables_dir))
 
 
 def label_keep_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,8 +124,8 @@ def _neural_doc_terms(spark, tables_dir, train_only=False):
 
 def vocabulary_top_k(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """Fit and write the neural vocabulary over all current reviews."""
-    vocab = voc.fit_vocabulary(_neural_doc_terms(spark, tables_dir), k)
-    return write_table(vocab, job_dir(spark, "vocabulary_neural", tables_dir))
+    return stored_table(spark, job_dir(spark, f"vocabulary_neural_{k}", tables_dir),
+                        lambda: voc.fit_vocabulary(_neural_doc_terms(spark, tables_dir), k))
 
 
 def vocabulary_fit_on_train(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
@@ -142,9 +142,15 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voc.token_index(vocabulary_top_k(spark, tables_dir))
 
 
+def neural_doc_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ``(review_id, term, tf)`` of the neural tokens of all current reviews."""
+    return stored_table(spark, job_dir(spark, "doc_terms_neural", tables_dir),
+                        lambda: _neural_doc_terms(spark, tables_dir))
+
+
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    doc_terms = write_table(_neural_doc_terms(spark, tables_dir), job_dir(spark, "doc_terms_neural", tables_dir))
-    vocab = voc.fit_vocabulary(doc_terms, voc.NEURAL_VOCAB_SIZE)
+    doc_terms = neural_doc_terms(spark, tables_dir)
+    vocab = vocabulary_top_k(spark, tables_dir)
     return voc.term_counts(doc_terms, vocab, voc.NEURAL_VOCAB_SIZE)
 
 
@@ -153,45 +159,45 @@ def _n_current(spark, tables_dir):
 
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vocab = voc.fit_vocabulary(_neural_doc_terms(spark, tables_dir), voc.NEURAL_VOCAB_SIZE)
-    return voc.idf_weights(vocab, _n_current(spark, tables_dir))
-
-
-def _featurize(spark, tables_dir, doc_terms, k, n_docs):
-    vocab = voc.fit_vocabulary(doc_terms, k)
-    counts = voc.term_counts(doc_terms, vocab, k)
-    return vocab, voc.idf_weights(vocab, n_docs), counts
+    return voc.idf_weights(vocabulary_top_k(spark, tables_dir), _n_current(spark, tables_dir))
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    doc_terms = write_table(_neural_doc_terms(spark, tables_dir), job_dir(spark, "doc_terms_neural", tables_dir))
-    _, idf, counts = _featurize(spark, tables_dir, doc_terms, voc.NEURAL_VOCAB_SIZE, _n_current(spark, tables_dir))
+    doc_terms = neural_doc_terms(spark, tables_dir)
+    vocab = vocabulary_top_k(spark, tables_dir)
+    idf = voc.idf_weights(vocab, _n_current(spark, tables_dir))
+    counts = voc.term_counts(doc_terms, vocab, voc.NEURAL_VOCAB_SIZE)
     return voc.tfidf(counts, idf, voc.NEURAL_VOCAB_SIZE).select("review_id", "term_id", "tfidf")
 
 
 def tfidf_linear_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = linear_docs(spark, tables_dir)
-    doc_terms = write_table(voc.document_terms(docs, "filtered"), job_dir(spark, "doc_terms_linear", tables_dir))
-    _, idf, counts = _featurize(spark, tables_dir, doc_terms, voc.LINEAR_VOCAB_SIZE, _n_current(spark, tables_dir))
+    doc_terms = stored_table(spark, job_dir(spark, "doc_terms_linear", tables_dir),
+                             lambda: voc.document_terms(docs, "filtered"))
+    vocab = voc.fit_vocabulary(doc_terms, voc.LINEAR_VOCAB_SIZE)
+    idf = voc.idf_weights(vocab, _n_current(spark, tables_dir))
+    counts = voc.term_counts(doc_terms, vocab, voc.LINEAR_VOCAB_SIZE)
     return voc.tfidf(counts, idf, voc.LINEAR_VOCAB_SIZE)
 
 
 def featurize_corpus(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """Neural-path featurisation end to end; writes vocabulary, IDF and feature tables.
 
-    Output is long form: ``(review_id, label, term_id, tf, tfidf)``.
+    The vocabulary and IDF are fitted on all current reviews. Output is long
+    form: ``(review_id, label, term_id, tf, tfidf)``.
     """
     root = job_dir(spark, "featurize_corpus", tables_dir)
     docs = neural_docs(spark, tables_dir)
-    doc_terms = write_table(voc.document_terms(docs, "filtered"), f"{root}/doc_terms")
-    vocab, idf, counts = _featurize(spark, tables_dir, doc_terms, k, docs.select(F.count("*")).scalar())
-    vocab = write_table(vocab, f"{root}/vocabulary")
-    idf = write_table(voc.idf_weights(vocab, docs.select(F.count("*")).scalar()), f"{root}/idf")
-    counts = voc.term_counts(doc_terms, vocab, k)
-    labels = docs.select("review_id", "label")
-    features = voc.tfidf(counts, idf, k).join(labels, "review_id")
-    features = features.select("review_id", "label", "term_id", "tf", "tfidf")
-    return write_table(features, f"{root}/features")
+    doc_terms = stored_table(spark, f"{root}/doc_terms", lambda: voc.document_terms(docs, "filtered"))
+    vocab = stored_table(spark, f"{root}/vocabulary", lambda: voc.fit_vocabulary(doc_terms, k))
+    idf = stored_table(spark, f"{root}/idf", lambda: voc.idf_weights(vocab, docs.select(F.count("*")).scalar()))
+
+    def features():
+        counts = voc.term_counts(doc_terms, vocab, k)
+        labels = docs.select("review_id", "label")
+        joined = voc.tfidf(counts, idf, k).join(labels, "review_id")
+        return joined.select("review_id", "label", "term_id", "tf", "tfidf")
+    return stored_table(spark, f"{root}/features", features)
 
 
 # ---------------------------------------------------------------- sequences
@@ -223,5 +229,5 @@ def build_sequences(spark: SparkSession, tables_dir: str, vocab: DataFrame,
 def sequence_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the labelled fixed-length sequences the networks train on."""
     vocab = vocabulary_top_k(spark, tables_dir)
-    seqs = build_sequences(spark, tables_dir, vocab)
-    return write_table(seqs, job_dir(spark, "sequence_dataset", tables_dir))
+    return stored_table(spark, job_dir(spark, "sequence_dataset", tables_dir),
+                        lambda: build_sequences(spark, tables_dir, vocab))

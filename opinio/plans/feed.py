@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opinio.operators import feed as FD
 from opinio.operators.current import current_reviews
-from opinio.session import hadoop_fs, job_dir, write_table
+from opinio.session import hadoop_fs, job_dir, stored_table, write_table
 from opinio.sources.json_lines import scan_review_lines
 from opinio.sources.tables import read_reviews, read_table
 
@@ -32,8 +32,8 @@ def ingest_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = job_dir(spark, "ingest_review_feed", tables_dir)
     kept, quarantine = FD.ingest(read_feed(spark, tables_dir))
-    write_table(quarantine, f"{root}/quarantine")
-    return write_table(kept, f"{root}/reviews")
+    stored_table(spark, f"{root}/quarantine", lambda: quarantine)
+    return stored_table(spark, f"{root}/reviews", lambda: kept)
 
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:

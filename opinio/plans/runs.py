@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio.operators import runs as R
-from opinio.session import job_dir, write_table
+from opinio.session import job_dir, stored_table
 from opinio.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def history_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the per-epoch history behind the training plots."""
-    return write_table(history_from_logs(spark, tables_dir), job_dir(spark, "training_history", tables_dir))
+    return stored_table(spark, job_dir(spark, "training_history", tables_dir),
+                        lambda: history_from_logs(spark, tables_dir))
 
 
 def early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:

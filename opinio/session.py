@@ -48,15 +48,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _source_tag(source: str) -> str:
-    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(source))) or "tables"
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:10]
-    return f"{base}-{digest}"
+def source_fingerprint(spark: SparkSession, source: str) -> str:
+    """Short digest of a source folder's path, total size, file count and modification time.
+
+    Derived tables are keyed by it, so changed inputs never reuse stale results.
+    """
+    fs, jpath = hadoop_fs(spark, source)
+    parts = [os.path.abspath(source) if "://" not in source and not source.startswith("file:") else source]
+    if fs.exists(jpath):
+        summary = fs.getContentSummary(jpath)
+        parts += [str(summary.getLength()), str(summary.getFileCount()),
+                  str(fs.getFileStatus(jpath).getModificationTime())]
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder where ``job`` keeps the tables it derives from ``source``."""
-    return f"{checkpoint_root(spark)}/opinio/{job}/{_source_tag(source)}"
+    """Folder where ``job`` keeps the tables it derives from the tables in ``source``."""
+    base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(source))) or "tables"
+    return f"{checkpoint_root(spark)}/opinio/{job}/{base}-{source_fingerprint(spark, source)}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -72,6 +81,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
+    """Read the table at ``path`` if its write committed; otherwise write ``build()`` there first.
+
+    Derived tables are deterministic functions of their inputs, so a committed
+    table is reused instead of recomputed, and a path is never overwritten
+    while a lazy read of it may still be in use.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return write_table(build(), path, partition_by)
+    return spark.read.parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path objects for ``path`` (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
