@@ -79,6 +79,12 @@ def lexicon_logit(tokens: Column, weights: dict[str, float], bias: float) -> Col
     for word, weight in weights.items():
         by_weight.setdefault(float(weight), []).append(word)
     for weight, words in sorted(by_weight.items()):
-        hits = F.size(F.filter(tokens, lambda t, ws=words: t.isin(ws)))
-        total = total + F.lit(weight) * hits
+        total = total + F.lit(weight) * F.size(F.filter(tokens, _member_of(words)))
     return total
+
+
+def _member_of(words: list[str]):
+    """A one-argument predicate for ``F.filter`` (a second argument would receive the index)."""
+    def test(token):
+        return token.isin(words)
+    return test
