@@ -68,13 +68,13 @@ def with_chunk(df: DataFrame, key: Column, cuts: list[float], out_col: str = "_c
 
 
 def positions(df: DataFrame, group_cols: list[str], key: str, tie_cols: list[str],
-              out_col: str = "position", rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+              out_col: str = "position", rows_per_chunk: int | None = None) -> DataFrame:
     """1-based position of each row within ``group_cols``, ordered by ``key`` then ``tie_cols``.
 
     ``key`` is numeric. Rows tied on ``key`` are ordered by ``tie_cols``.
     """
     n_rows = df.count()
-    cuts = _cut_points(df, key, n_rows, rows_per_chunk)
+    cuts = _cut_points(df, key, n_rows, rows_per_chunk or ROWS_PER_CHUNK)
     chunked = with_chunk(df, F.col(key), cuts)
     order = [F.col(key)] + [F.col(c) for c in tie_cols]
     inner = Window.partitionBy(*group_cols, "_chunk").orderBy(*order)
@@ -90,13 +90,13 @@ def positions(df: DataFrame, group_cols: list[str], key: str, tie_cols: list[str
 
 
 def exclusive_running_sums(df: DataFrame, key: str, sum_cols: list[str],
-                           rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                           rows_per_chunk: int | None = None) -> DataFrame:
     """Add ``<c>_before``: the sum of ``c`` over rows with a smaller ``key``.
 
     ``key`` must be unique per row (for example, a table aggregated by key).
     """
     n_rows = df.count()
-    cuts = _cut_points(df, key, n_rows, rows_per_chunk)
+    cuts = _cut_points(df, key, n_rows, rows_per_chunk or ROWS_PER_CHUNK)
     chunked = with_chunk(df, F.col(key), cuts)
     inner = Window.partitionBy("_chunk").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     out = chunked
