@@ -231,3 +231,25 @@ def sequence_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab = vocabulary_top_k(spark, tables_dir)
     return stored_table(spark, job_dir(spark, "sequence_dataset", tables_dir),
                         lambda: build_sequences(spark, tables_dir, vocab))
+
+
+# ---------------------------------------------------------------- batches
+
+def assign_batches(spark: SparkSession, tables_dir: str, split: str = "test", shards: int = 1) -> DataFrame:
+    """Shards and fixed evaluation batches of 32 for one split's sequences, in review_id order."""
+    from opinio.operators.batching import assign_batches as assign
+    rows = sequence_dataset(spark, tables_dir).filter(F.col("split") == split).select("review_id")
+    return assign(rows, shards).select("review_id", "shard", "batch_id")
+
+
+def assign_train_batches_epoch(spark: SparkSession, tables_dir: str, seed: int = 42, epochs: int = 10,
+                               shards: int = 1) -> DataFrame:
+    """Training batches of 32 for every epoch, reshuffled per epoch from the seed."""
+    from opinio.operators.batching import assign_train_batches
+    rows = sequence_dataset(spark, tables_dir).filter(F.col("split") == "train").select("review_id")
+    return assign_train_batches(rows, epochs, seed, shards)
+
+
+def project_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews reduced to the two columns the classifiers read, keyed by review_id."""
+    return current(spark, tables_dir, ["review_id", "reviewText", "overall"])

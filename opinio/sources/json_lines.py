@@ -108,3 +108,24 @@ def outcome_before_resend(line_col: str = "line") -> Column:
             .when(~F.col("_has_required"), F.lit("missing_field"))
             .when(~F.col("_types_ok"), F.lit("wrong_type"))
             .when(~F.col("_in_range"), F.lit("out_of_range")))
+
+
+def read_json_lines(spark, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Raw lines of JSON-lines files (plain or gzipped) with the path of their file.
+
+    A gzipped file cannot be split, so it is read by one task; pass
+    ``min_partitions`` to spread the parsing that follows over the cluster.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                         F.col("value").alias("line"))
+    return lines.repartition(min_partitions) if min_partitions else lines
+
+
+def read_reviews_json(spark, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Reviews from JSON-lines files with the fixed review schema, one row per line.
+
+    No schema is inferred. Lines that are not JSON objects, or whose fields
+    have JSON types the schema cannot hold, give null fields and ``corrupt``
+    true. (JSON has no NaN, so a rating written as a bare NaN is corrupt.)
+    """
+    return scan_review_lines(read_json_lines(spark, path, min_partitions), ["file_name"])
