@@ -16,18 +16,19 @@ def _model_dir(spark, tables_dir):
     return job_dir(spark, "linear_model", tables_dir)
 
 
-def fit_and_store(spark: SparkSession, tables_dir: str) -> LinearModel:
+def fit_and_store(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> LinearModel:
     """Fit on the 'train' rows of the 80/20 split and write the model tables."""
-    train = linear_docs(spark, tables_dir).filter(F.col("split") == "train")
+    docs = docs if docs is not None else linear_docs(spark, tables_dir)
+    train = docs.filter(F.col("split") == "train")
     return fit_logistic_regression(train, LINEAR_VOCAB_SIZE).save(_model_dir(spark, tables_dir))
 
 
-def stored_or_fitted(spark: SparkSession, tables_dir: str) -> LinearModel:
+def stored_or_fitted(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> LinearModel:
     """Reuse the stored model when its write completed; otherwise fit and store one."""
     path = _model_dir(spark, tables_dir)
     if path_exists(spark, f"{path}/coefficients/_SUCCESS"):
         return LinearModel.load(spark, path, LINEAR_VOCAB_SIZE)
-    return fit_and_store(spark, tables_dir)
+    return fit_and_store(spark, tables_dir, docs)
 
 
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,15 +45,24 @@ def linear_score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linear_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on 'train', test on 'test': counts, exact AUC, accuracy and majority-class accuracy."""
-    docs = linear_docs(spark, tables_dir)
-    model = stored_or_fitted(spark, tables_dir)
-    test = docs.filter(F.col("split") == "test")
-    scored = score_documents(model, test, keep=["label"]).cache()
-    auc = EV.roc_auc(scored, "margin", "label").select("auc").scalar()
-    acc = EV.accuracy(scored).select("accuracy").scalar()
-    majority = EV.majority_share(test).select("majority_share").scalar()
-    n_train = docs.filter(F.col("split") == "train").select(F.count("*")).scalar()
-    n_test = test.select(F.count("*")).scalar()
-    return spark.range(1).select(n_train.alias("n_train"), n_test.alias("n_test"), auc.alias("auc"),
-                                 acc.alias("accuracy"), majority.alias("majority_accuracy"))
+    """Train on 'train', test on 'test': counts, exact AUC, accuracy and majority-class accuracy.
+
+    The labelled, tokenised reviews are persisted for the job's passes (fit,
+    scoring, counts); the cached plan keeps its partitioning by review_id.
+    The five metrics are model-sized and returned as a one-row table.
+    """
+    docs = linear_docs(spark, tables_dir).persist()
+    try:
+        model = stored_or_fitted(spark, tables_dir, docs)
+        test = docs.filter(F.col("split") == "test")
+        scored = score_documents(model, test, keep=["label"]).persist()
+        auc = EV.roc_auc(scored, "margin", "label").first().auc
+        acc = EV.accuracy(scored).first().accuracy
+        majority = EV.majority_share(test).first().majority_share
+        sizes = dict(docs.groupBy("split").count().collect())
+        scored.unpersist()
+    finally:
+        docs.unpersist()
+    row = (sizes.get("train", 0), sizes.get("test", 0), auc, acc, majority)
+    return spark.createDataFrame([row], "n_train bigint, n_test bigint, auc double, accuracy double, "
+                                        "majority_accuracy double")

@@ -102,7 +102,7 @@ def scan_review_lines(lines: DataFrame, keep: list[str], line_col: str = "line")
     return checked.select(*keep, *fields, (~fits).alias("corrupt"))
 
 
-def outcome_before_resend(line_col: str = "line") -> Column:
+def outcome_before_resend() -> Column:
     """First failing check of a line, or null when it passes every check before the resend test."""
     return (F.when(~F.col("_is_object"), F.lit("not_json"))
             .when(~F.col("_has_required"), F.lit("missing_field"))
