@@ -82,3 +82,31 @@ def majority_share(labels: DataFrame, label: str = "label") -> DataFrame:
     """Share of the more frequent class among non-null labels: one row ``(majority_share)``."""
     return labels.agg(F.avg(F.col(label).cast("double")).alias("_p")).select(
         F.greatest(F.col("_p"), 1.0 - F.col("_p")).alias("majority_share"))
+
+
+def confusion_counts(scored: DataFrame, group: list[str], prediction: str = "prediction",
+                     label: str = "label") -> DataFrame:
+    """Per group: true/false positives/negatives, accuracy, precision and recall (null when undefined)."""
+    pred, truth = F.col(prediction) == 1.0, F.col(label) == 1.0
+    counts = scored.groupBy(*group).agg(
+        F.count_if(pred & truth).alias("tp"), F.count_if(pred & ~truth).alias("fp"),
+        F.count_if(~pred & ~truth).alias("tn"), F.count_if(~pred & truth).alias("fn"))
+    total = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
+    return counts.select(
+        *group, "tp", "fp", "tn", "fn",
+        F.try_divide((F.col("tp") + F.col("tn")).cast("double"), total.cast("double")).alias("accuracy"),
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"))
+
+
+def threshold_sweep(scored: DataFrame, thresholds: list[float], score: str = "logit",
+                    label: str = "label") -> DataFrame:
+    """Confusion counts and rates when rows score positive above each threshold.
+
+    The threshold grid is a short literal list, so each row fans out to a
+    bounded number of rows before a partially aggregated grouping.
+    """
+    grid = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
+    fanned = scored.select(F.col(score), F.col(label), grid).withColumn(
+        "prediction", F.when(F.col(score) > F.col("threshold"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return confusion_counts(fanned, ["threshold"], "prediction", label)

@@ -163,3 +163,17 @@ def oov_rate_by_split(docs: DataFrame, vocab: DataFrame, k: int, tokens: str = "
         F.count("pos").alias("n_tokens"),
         F.count_if(F.col("pos").isNotNull() & F.col("_known").isNull()).alias("n_unknown"),
     ).withColumn("oov_rate", _share("n_unknown", "n_tokens"))
+
+
+def reviewer_sentiment(reviews: DataFrame) -> DataFrame:
+    """Per reviewer over current rated reviews: reviews, products, positives and positive share.
+
+    One reviewer may hold a large share of all reviews; counts combine
+    partially before the shuffle. ``n_products`` is an exact distinct count.
+    """
+    rated = reviews.filter(F.col("overall").isNotNull())
+    return rated.groupBy("reviewerID").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_distinct("asin").alias("n_products"),
+        F.count_if(is_positive(F.col("overall"))).alias("n_positive"),
+    ).withColumn("positive_share", _share("n_positive", "n_reviews"))

@@ -66,3 +66,25 @@ def linear_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = (sizes.get("train", 0), sizes.get("test", 0), auc, acc, majority)
     return spark.createDataFrame([row], "n_train bigint, n_test bigint, auc double, accuracy double, "
                                         "majority_accuracy double")
+
+
+SWEEP_THRESHOLDS = [t / 4.0 for t in range(-8, 9)]
+
+
+def confusion_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True/false positives and negatives of the stored linear model per split of the 80/20 split."""
+    docs = linear_docs(spark, tables_dir)
+    scored = score_documents(stored_or_fitted(spark, tables_dir, docs), docs, keep=["split", "label"])
+    return EV.confusion_counts(scored, ["split"])
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of the linear margins on 'test' rows over a grid of cut-offs.
+
+    The grid runs from -2 to 2 in steps of 0.25; 0 is the usual probability
+    cut of 0.5 and 0.5 is the cut the networks' reported accuracy uses.
+    """
+    docs = linear_docs(spark, tables_dir)
+    test = docs.filter(F.col("split") == "test")
+    scored = score_documents(stored_or_fitted(spark, tables_dir, docs), test, keep=["label"])
+    return EV.threshold_sweep(scored, SWEEP_THRESHOLDS, "margin")

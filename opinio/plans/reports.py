@@ -72,3 +72,9 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_vocabulary_top_k(spark: SparkSession, tables_dir: str, k: int = NEURAL_VOCAB_SIZE) -> DataFrame:
     return S.approx_top_terms(neural_docs(spark, tables_dir), k)
+
+
+def reviewer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive share, reviews and products per reviewer, from current rated reviews."""
+    cur = current(spark, tables_dir, ["review_id", "reviewerID", "asin", "overall"])
+    return P.reviewer_sentiment(cur)
