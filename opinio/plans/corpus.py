@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.functions.labels import label_keep_null as _label_keep_null
-from opinio.functions.labels import label_null_negative
+from opinio.functions.labels import label_null_negative as null_negative_label
 from opinio.functions.splits import TRAIN_TEST, TRAIN_VAL_TEST, hash_bucket, split_of, text_hash_bucket
 from opinio.functions.text import remove_stop_words as _remove_stop_words
 from opinio.functions.text import tokenize_regex as _tokenize_regex
@@ -49,7 +49,7 @@ def linear_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews with linear label, train/test split and filtered word tokens."""
     cur = current(spark, tables_dir, ["review_id", "reviewText", "overall"])
     return with_split(cur.select(
-        "review_id", label_null_negative(F.col("overall")).alias("label"),
+        "review_id", null_negative_label(F.col("overall")).alias("label"),
         linear_tokens().alias("filtered")), TRAIN_TEST)
 
 
@@ -67,10 +67,16 @@ def label_keep_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.select("review_id", "overall", _label_keep_null(F.col("overall")).alias("label"))
 
 
+def label_null_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear-path label alone: 1.0 from four stars (NaN included), else 0.0, a missing rating included."""
+    cur = current(spark, tables_dir, ["review_id", "overall"])
+    return cur.select("review_id", "overall", null_negative_label(F.col("overall")).alias("label"))
+
+
 def load_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear-path labels: as the neural ones, but a missing rating is negative."""
     cur = current(spark, tables_dir, ["review_id", "reviewText", "overall"])
-    return cur.select("review_id", "reviewText", "overall", label_null_negative(F.col("overall")).alias("label"))
+    return cur.select("review_id", "reviewText", "overall", null_negative_label(F.col("overall")).alias("label"))
 
 
 # ---------------------------------------------------------------- tokens
