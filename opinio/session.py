@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "opinio",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "4g")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -68,13 +69,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/opinio/{job}/{base}-{source_fingerprint(spark, source)}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the table read back.
 
     Reading the written table back cuts the lineage, so later actions start
     from durable files instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
