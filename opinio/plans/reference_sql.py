@@ -12,6 +12,19 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def load_sql(name: str) -> str:
+def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
+
+
+def _quoted_stop_words() -> str:
+    from opinio.functions.text import ENGLISH_STOP_WORDS
+    return ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
+
+
+def load_sql(name: str) -> str:
+    """The statement in ``sql/<name>.sql`` with its shared pieces filled in."""
+    sql = _read(name)
+    if "{FILTERED_TERMS}" in sql:
+        sql = sql.replace("{FILTERED_TERMS}", _read("neural_filtered_terms").split("\n", 1)[1])
+    return sql.replace("{STOP_WORDS}", _quoted_stop_words())
