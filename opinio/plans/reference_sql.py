@@ -25,6 +25,8 @@ def _quoted_stop_words() -> str:
 def load_sql(name: str) -> str:
     """The statement in ``sql/<name>.sql`` with its shared pieces filled in."""
     sql = _read(name)
+    if "{FILTERED_DOCS}" in sql:
+        sql = sql.replace("{FILTERED_DOCS}", _read("neural_filtered_docs").split("\n", 1)[1])
     if "{FILTERED_TERMS}" in sql:
         sql = sql.replace("{FILTERED_TERMS}", _read("neural_filtered_terms").split("\n", 1)[1])
     return sql.replace("{STOP_WORDS}", _quoted_stop_words())
