@@ -91,6 +91,10 @@ class FeedBatchWriter:
                 "file_name", "line_no", "review_id", "logit", logit_to_class(F.col("logit"), 0.0).alias("prediction"))
             self._write(scored, "predictions", batch_id)
         self._write(daily_counts_of(kept, self.late_days), "daily_parts", batch_id)
+        # Day totals over every batch so far, rebuilt from the per-batch parts (one row per day
+        # and batch), so a replayed batch cannot count twice.
+        parts = spark.read.parquet(f"{self.out_dir}/daily_parts").filter(F.col("batch_id") <= batch_id)
+        sum_daily_parts(parts).write.mode("overwrite").parquet(f"{self.out_dir}/daily")
         self._write(firsts.select("line_hash", "line"), "seen", batch_id)
         firsts.unpersist()
         checked.unpersist()
@@ -124,8 +128,12 @@ def stream_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily counts over all processed batches: the sum of each batch's per-day counts."""
-    parts = _read_output(spark, out_dir, "daily_parts")
+    """The stream's table of day totals over all processed batches."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/daily")
+
+
+def sum_daily_parts(parts: DataFrame) -> DataFrame:
+    """Day totals from per-batch day counts."""
     return parts.groupBy("review_day").agg(
         F.sum("n_reviews").cast("bigint").alias("n_reviews"), F.sum("n_positive").cast("bigint").alias("n_positive"),
     ).select("review_day", "n_reviews", "n_positive",
