@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feed_reference import outcome_before_resend, outcomes, parse
+from feed_rules import outcome_before_resend, outcomes, parse
 from opinio.operators import feed as FD
 from opinio.operators.current import current_reviews, merge_latest
 from opinio.sources.json_lines import scan_review_lines

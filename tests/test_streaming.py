@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from feed_reference import outcomes
+from feed_rules import outcomes
 from opinio.operators import feed as FD
 from opinio.sources.tables import FEED_SCHEMA
 from opinio.streaming import feed_stream as FS
