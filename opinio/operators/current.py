@@ -17,9 +17,10 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
     """One row per ``review_id``: the version with the latest ``ingested_at``.
 
     Only ``columns`` (default: all eleven) are carried, so the Parquet scan
-    reads just those. The latest version is picked with ``max_by`` in a hash
-    aggregation: partial aggregation collapses copies before the single
-    shuffle on ``review_id``, and the result stays hash-partitioned by
+    reads just those. The latest version is picked with ``max_by`` in a keyed
+    aggregation whose map-side partial step collapses copies before the single
+    shuffle on ``review_id`` (so a group of copies holding a large share of all
+    rows never lands in one task), and the result stays hash-partitioned by
     ``review_id`` for later per-review aggregations.
     """
     wanted = list(columns or REVIEW_COLUMNS)
@@ -27,8 +28,8 @@ def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> Dat
     payload = list(dict.fromkeys(carried + ["ingested_at"]))
     latest = reviews.groupBy("review_id").agg(
         F.max_by(F.struct(*payload), F.col("ingested_at")).alias("_latest"))
-    out = [F.col("review_id")] + [F.col(f"_latest.{c}").alias(c) for c in carried]
-    return latest.select(*out).select(*wanted) if "review_id" in wanted else latest.select(*out[1:])
+    flat = latest.select("review_id", *[F.col(f"_latest.{c}").alias(c) for c in carried])
+    return flat.select(*wanted)
 
 
 def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
