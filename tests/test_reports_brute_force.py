@@ -71,3 +71,19 @@ def test_oov_rate_by_split(spark, sf001, rows):
         entry[2] += sum(t not in vocab for t in toks)
     got = {r.split: [r.n_reviews, r.n_tokens, r.n_unknown] for r in reports.oov_rate_by_split(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_sequences_and_encoding_match_python(spark, sf001, rows):
+    from opinio.plans import corpus
+    filtered = {r.review_id: [t for t in ws_tokens(r.reviewText) if t.lower() not in STOP] for r in rows}
+    counts = collections.Counter(t for toks in filtered.values() for t in toks)
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10000]
+    index = {t: i + 1 for i, (t, _) in enumerate(ranked)}
+    encoded = {rid: [index.get(t, 0) for t in toks] for rid, toks in filtered.items()}
+    got_enc = {r.review_id: r.token_ids for r in corpus.encode_tokens(spark, sf001).collect()}
+    assert got_enc == encoded
+    labels = {r.review_id: r.overall for r in rows}
+    want_seq = {rid: (ids[:128] + [0] * 128)[:128] for rid, ids in encoded.items() if labels[rid] is not None}
+    got_seq = {r.review_id: (r.token_ids, r.split) for r in corpus.sequence_dataset(spark, sf001).collect()}
+    assert {k: v[0] for k, v in got_seq.items()} == want_seq
+    assert all(split == split_of(rid) for rid, (_, split) in got_seq.items())
