@@ -4,9 +4,10 @@ A window without ``partitionBy`` moves every row into one task. These helpers
 keep each task bounded instead:
 
 * ``top_k`` keeps the first k rows under an ordering in rounds. Each round
-  hashes rows into groups and keeps the first k per group (Spark applies the
-  per-group limit before the shuffle), so no task ever sees more than about
-  ``fanout * k`` candidate rows.
+  hashes rows into groups and keeps the first k per group, so the final,
+  single-task round sees at most about ``fanout * k`` candidate rows. (For k
+  up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark also applies
+  the per-group limit before the shuffle.)
 * ``positions`` numbers rows within groups in a numeric key order. The key
   range is cut into chunks at approximate quantiles; chunk sizes give each
   chunk's offset, and a window inside each chunk gives the exact position.
