@@ -3,7 +3,8 @@
     python -m opinio <job> <tables_dir> [--out PATH] [--master local[*]] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet. ``python -m opinio --list`` prints the job names.
+as Parquet to that path, which must not exist yet. ``python -m opinio --list``
+prints the job names.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     result = registry[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
 

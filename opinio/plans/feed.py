@@ -69,8 +69,8 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     if stored is None:
         stored = current_reviews(read_reviews(spark, tables_dir))
     kept, quarantine = FD.ingest(read_feed(spark, tables_dir))
-    write_table(quarantine, f"{root}/quarantine")
     merged = FD.upsert(stored, kept)
     existing = _versions(spark, f"{root}/reviews")
     next_version = (existing[-1][0] + 1) if existing else 1
+    write_table(quarantine, f"{root}/quarantine/version={next_version:06d}")
     return write_table(merged, f"{root}/reviews/version={next_version:06d}")
