@@ -28,7 +28,7 @@ from opinio.functions.scores import logit_to_class
 from opinio.functions.text import lexicon_logit, tokenize_regex
 from opinio.operators import feed as FD
 from opinio.operators.profiles import review_day
-from opinio.session import path_exists
+from opinio.session import hadoop_fs, path_exists
 from opinio.sources.tables import FEED_SCHEMA
 
 LATE_DAYS = 30
@@ -102,7 +102,17 @@ class FeedBatchWriter:
 
 def run_feed_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                     scorer: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True):
-    """Start (or resume) the ingest stream; with ``available_now`` it stops once caught up."""
+    """Start (or resume) the ingest stream; with ``available_now`` it stops once caught up.
+
+    Replayed micro-batches rewrite their own ``batch_id`` folders, so a stream
+    that starts fresh (nothing committed in ``checkpoint_dir``) requires an
+    empty or missing ``out_dir``: every folder it ever rewrites is its own.
+    """
+    spark = stream.sparkSession
+    fresh = not path_exists(spark, f"{checkpoint_dir.rstrip('/')}/commits/0")
+    fs, out_path = hadoop_fs(spark, out_dir)
+    if fresh and fs.exists(out_path) and len(fs.listStatus(out_path)) > 0:
+        raise ValueError(f"{out_dir} must be empty or missing when a stream starts from a new checkpoint")
     writer = (stream.writeStream.foreachBatch(FeedBatchWriter(out_dir, scorer))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -59,3 +59,16 @@ def test_stream_matches_batch_after_restart(spark):
     assert preds[("d2", 3)] == (1.5, 1.0) and preds[("d0", 2)] == (-1.5, 0.0)
     daily = {r.review_day: (r.n_reviews, r.n_positive) for r in FS.daily_counts(spark, out).collect()}
     assert daily == {datetime.date(2013, 3, 1): (4, 3)}
+
+
+def test_fresh_stream_refuses_a_folder_with_other_files(spark):
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="stream-guard-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    os.makedirs(landing)
+    os.makedirs(out)
+    open(os.path.join(out, "someone_elses.txt"), "w").close()
+    with pytest.raises(ValueError):
+        FS.run_feed_stream(FS.read_feed_stream(spark, landing), out, os.path.join(work, "ckpt"))
+    assert os.path.exists(os.path.join(out, "someone_elses.txt"))
