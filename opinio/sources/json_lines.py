@@ -121,11 +121,21 @@ def read_json_lines(spark, path: str, min_partitions: int | None = None) -> Data
     return lines.repartition(min_partitions) if min_partitions else lines
 
 
-def read_reviews_json(spark, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_reviews_json(spark, path: str, min_partitions: int | None = None,
+                      infer_schema: bool = False) -> DataFrame:
     """Reviews from JSON-lines files with the fixed review schema, one row per line.
 
     No schema is inferred. Lines that are not JSON objects, or whose fields
     have JSON types the schema cannot hold, give null fields and ``corrupt``
     true. (JSON has no NaN, so a rating written as a bare NaN is corrupt.)
+
+    With ``infer_schema`` the files are read by Spark's JSON reader with schema
+    inference instead (an extra pass over the data, lenient typing, a
+    ``_corrupt_record`` column for unparsable lines): useful for exploring
+    unknown deliveries, not for production ingest.
     """
+    if infer_schema:
+        reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+        rows = reader.json(path)
+        return rows.repartition(min_partitions) if min_partitions else rows
     return scan_review_lines(read_json_lines(spark, path, min_partitions), ["file_name"])
