@@ -40,6 +40,7 @@ def test_training_batches_reshuffle_per_epoch_and_repeat_per_seed(spark):
 
 
 def test_gzipped_json_lines_read_with_fixed_schema(spark):
+    # Lines made up for the test, one of them deliberately not JSON.
     folder = tempfile.mkdtemp(prefix="json-lines-")
     with gzip.open(os.path.join(folder, "part.json.gz"), "wt", encoding="utf-8") as fh:
         fh.write('{"reviewText":"ok","overall":5.0}\n{"overall":1.0}\nnot json\n')

@@ -51,6 +51,7 @@ def test_frequent_terms_error_bound_with_pruning(spark):
 
 
 def test_linear_model_learns_and_long_form_scores_match_mllib(spark):
+    # Reviews made up for the test: car-part words plus one positive or negative cue word.
     rnd = random.Random(4)
     rows = []
     for i in range(400):

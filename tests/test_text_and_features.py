@@ -11,6 +11,7 @@ from opinio.functions.splits import TRAIN_VAL_TEST, hash_bucket, split_of
 from opinio.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, tokenize_regex, tokenize_whitespace
 from opinio.operators import vocabulary as voc
 
+# Review texts made up for the test, one per tokeniser edge case.
 TOKEN_CASES = [
     ("Great  fit!", ["great", "", "fit!"], ["great", "fit"]),
     (" lead", ["", "lead"], ["lead"]),
@@ -60,6 +61,7 @@ def test_split_is_partition_independent_and_complete(spark):
     assert 0.55 < counts["train"] / 5000 < 0.65
 
 
+# A tiny corpus of review texts made up for the test.
 MINI = [(1, "Great wipers, great fit"), (2, "Great  price"), (3, "Not a good fit"),
         (4, "It isn't good"), (5, ""), (6, "Café 5W-30 oil")]
 
