@@ -22,11 +22,26 @@ def _quoted_stop_words() -> str:
     return ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 
 
+# Placeholders that stand for another statement of this folder, used as a subquery.
+PIECES = {
+    "FILTERED_DOCS": "neural_filtered_docs",
+    "FILTERED_TERMS": "neural_filtered_terms",
+    "NEURAL_VOCABULARY": "neural_vocabulary",
+    "TRAIN_VOCABULARY": "train_vocabulary",
+    "TRAINING_HISTORY": "training_history",
+    "EARLY_STOPPING": "early_stopping",
+}
+
+
+def _body(name: str) -> str:
+    """A statement without its leading comment line."""
+    return _read(name).split("\n", 1)[1]
+
+
 def load_sql(name: str) -> str:
     """The statement in ``sql/<name>.sql`` with its shared pieces filled in."""
     sql = _read(name)
-    if "{FILTERED_DOCS}" in sql:
-        sql = sql.replace("{FILTERED_DOCS}", _read("neural_filtered_docs").split("\n", 1)[1])
-    if "{FILTERED_TERMS}" in sql:
-        sql = sql.replace("{FILTERED_TERMS}", _read("neural_filtered_terms").split("\n", 1)[1])
+    while any("{" + key + "}" in sql for key in PIECES):
+        for key, piece in PIECES.items():
+            sql = sql.replace("{" + key + "}", _body(piece))
     return sql.replace("{STOP_WORDS}", _quoted_stop_words())
