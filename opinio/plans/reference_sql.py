@@ -30,6 +30,10 @@ PIECES = {
     "TRAIN_VOCABULARY": "train_vocabulary",
     "TRAINING_HISTORY": "training_history",
     "EARLY_STOPPING": "early_stopping",
+    "ENCODED_TOKENS": "encoded_tokens",
+    "NEURAL_TFIDF_COUNTS": "neural_tfidf_counts",
+    "WORD_TOKENS": "word_tokens",
+    "LINEAR_VOCABULARY": "linear_vocabulary",
 }
 
 
