@@ -14,7 +14,7 @@ from opinio.llm.scratch import Scratch, free_name
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, does not reject."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    weights = quality_classifier.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality_classifier.fit_quality(docs, labels)
     score = free_name(docs, "score")
     return quality_classifier.score_quality(docs, weights, to=score).where(F.col(score) >= 0.5).drop(score)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.llm.scratch import map_batches
+from opinio.session import ship_package
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -36,32 +37,33 @@ class FollowRegularisedLeader:
         self.squares[at] = after
 
 
-def fit_on_sample(labelled: DataFrame, rows: int, features: Callable[[pa.Array], list],
+def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int, features: Callable[[pa.Array], list],
                   fit: Callable[[list, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Train in one task on at most ``rows`` labelled rows (columns ``text``, ``label``).
+    """Train in one task on at most ``rows`` labelled documents.
 
-    The sample follows a hash of the text alone, so partitions and keys do not
-    change it; rows without a label are left out. Only the features and the
-    resulting weights, both bounded, are held at once. Without any labelled
-    row ``fit`` gets empty inputs.
+    ``docs`` has the columns ``doc_id`` and ``text``, ``labels`` has ``doc_id``
+    and ``label``. The sample follows a hash of the key, so it is the same in
+    every run, and only its texts leave the scan. Rows without a key or a label
+    are left out; of several labels of one document the largest counts.
+    Without any labelled document ``fit`` gets empty inputs.
     """
-    order = F.xxhash64(F.coalesce("text", F.lit("")))
-    sample = labelled.where("label is not null").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("double").alias("label"), order.alias("_order")
-    ).orderBy("_order", "label").limit(rows).select("text", "label")
+    chosen = (labels.where("doc_id is not null and label is not null").groupBy("doc_id")
+              .agg(F.max("label").cast("double").alias("label"))
+              .withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(rows))
+    sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select(
+        "text", "label", "place")
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, labels = [], []
+        found: list[tuple] = []
         for batch in batches:
-            rows += features(batch.column(0))
-            labels.append(batch.column(1).to_numpy(zero_copy_only=False))
-        if rows:
-            weights = fit(rows, np.concatenate(labels))
+            found += zip(batch.column(2).to_pylist(), features(batch.column(0)), batch.column(1).to_pylist())
+        found.sort(key=lambda row: row[0])
+        if found:
+            weights = fit([row[1] for row in found[:rows]], np.array([row[2] for row in found[:rows]]))
             yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
 
-    from opinio.session import ship_package
-    ship_package(labelled.sparkSession)
-    found = sample.coalesce(1).mapInArrow(train, "weights binary").collect()
+    ship_package(docs.sparkSession)
+    found = sample.repartition(1).mapInArrow(train, "weights binary").collect()
     return np.frombuffer(found[0].weights, np.float32) if found else fit([], np.zeros(0)).astype(np.float32)
 
 

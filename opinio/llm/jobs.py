@@ -62,23 +62,24 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens"))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
-    labels = _read(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
-    return docs.where(remainder(folds) != held_out).join(labels, "doc_id")
+def _labels(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Labels of the documents outside the held-out fold."""
+    return _read(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label")).where(remainder(folds) != held_out)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; a third of the documents is held out from training."""
-    weights = quality_classifier.fit_quality(_labelled(spark, tables_dir, "quality", 3, 1))
-    scored = quality_classifier.score_quality(_read(spark, tables_dir, "documents").select("doc_id", "text"), weights)
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = quality_classifier.fit_quality(docs, _labels(spark, tables_dir, "quality", 3, 1))
+    scored = quality_classifier.score_quality(docs, weights)
     return scored.select("doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document with its offending sentences; a fifth is held out from training."""
-    weights = toxicity.fit_toxicity(_labelled(spark, tables_dir, "toxic", 5, 0))
-    scored = toxicity.score_toxicity(_read(spark, tables_dir, "documents").select("doc_id", "text"), weights)
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = toxicity.fit_toxicity(docs, _labels(spark, tables_dir, "toxic", 5, 0))
+    scored = toxicity.score_toxicity(docs, weights)
     return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
 

@@ -55,9 +55,9 @@ def _score(texts: pa.Array, weights: np.ndarray) -> list[pa.Array]:
     return [pa.array([float(sigmoid(weights[at] @ value + weights[-1])) for at, value in ngram_features(texts)], pa.float64())]
 
 
-def fit_quality(labelled: DataFrame, rows: int = SAMPLE) -> np.ndarray:
-    """Learn from the columns ``text`` and ``label`` (1: good, 0: poor, null: unknown) of at most ``rows`` rows."""
-    return fit_on_sample(labelled, rows, ngram_features, fit_weights)
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> np.ndarray:
+    """Learn from the texts of ``docs`` and the ``label`` (1: good, 0: poor) that ``labels`` has for at most ``rows`` of them."""
+    return fit_on_sample(docs, labels, rows, ngram_features, fit_weights)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text", to: str = "score") -> DataFrame:

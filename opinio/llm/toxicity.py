@@ -77,9 +77,9 @@ def _score(texts: pa.Array, weights: np.ndarray) -> list[pa.Array]:
     return [pa.array(scores, pa.float64()), pa.array(spans, pa.list_(kind))]
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE) -> np.ndarray:
-    """Learn from the columns ``text`` and ``label`` (1: toxic, 0: not, null: unknown) of at most ``rows`` rows."""
-    return fit_on_sample(labelled, rows, sentence_features, fit_weights)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> np.ndarray:
+    """Learn from the texts of ``docs`` and the ``label`` (1: toxic, 0: not) that ``labels`` has for at most ``rows`` of them."""
+    return fit_on_sample(docs, labels, rows, sentence_features, fit_weights)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, text: str = "text", to: str = "score",
