@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm import (contamination, near_duplicates, outliers, packing, pseudonyms, quality_classifier, toxicity, warc)
+from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier, toxicity, warc)
 from opinio.llm.scratch import Scratch
 
 
@@ -94,3 +94,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = contamination.mark_contamination(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
     return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                          contamination.item_digest().alias("items_sha256"), contamination.contaminated().alias("contaminated"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of the documents is held out from training."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", (remainder(7) == 2).alias("held_out"))
+    return language_model.score_likelihood(docs)
