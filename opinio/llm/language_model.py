@@ -22,7 +22,7 @@ from opinio.llm.words import mix, split_words, text_slices
 from opinio.session import ship_package
 
 #: Bytes of text that are encoded together.
-CHUNK = 8 << 20
+CHUNK = 6 << 20
 #: Distinct words of all chunks that one task counts at once, on average.
 COUNTED_TOGETHER = 1_000_000
 #: Documents that the network is trained on, on average.
