@@ -18,7 +18,8 @@ DEFAULT_BINS = 1000
 def _auc_from_groups(groups: DataFrame) -> DataFrame:
     """AUC from rows ``(pos, neg, neg_before)``: ties inside a group count one half."""
     return groups.agg(
-        F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("_num"),
     ).select("n_pos", "n_neg", F.try_divide(
         F.col("_num"), F.col("n_pos").cast("double") * F.col("n_neg").cast("double")).alias("auc"))

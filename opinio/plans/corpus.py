@@ -192,7 +192,7 @@ def featurize_corpus(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_V
     The vocabulary and IDF are fitted on all current reviews. Output is long
     form: ``(review_id, label, term_id, tf, tfidf)``.
     """
-    root = job_dir(spark, "featurize_corpus", tables_dir)
+    root = job_dir(spark, "featurize_corpus", tables_dir, k)
     docs = neural_docs(spark, tables_dir)
     doc_terms = stored_table(spark, f"{root}/doc_terms", lambda: voc.document_terms(docs, "filtered"))
     vocab = stored_table(spark, f"{root}/vocabulary", lambda: voc.fit_vocabulary(doc_terms, k))

@@ -55,16 +55,18 @@ def read_current_version(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/version={committed[-1]:06d}") if committed else None
 
 
-def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_reviews(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge validated feed rows into the stored reviews, keeping each review's latest version.
 
     The merged table is written as a new version folder; readers take the
     newest folder whose write committed, so the swap is atomic and a failed
     write leaves the previous version in place. The first run starts from the
     ``reviews`` table; later runs start from the newest stored version.
-    Merging the same feed again yields the same rows.
+    Merging the same feed again yields the same rows. ``store`` names the
+    folder that remembers all earlier deliveries; without it, every state of
+    the input tables has a store of its own.
     """
-    root = job_dir(spark, "upsert_reviews", tables_dir)
+    root = store or job_dir(spark, "upsert_reviews", tables_dir)
     stored = read_current_version(spark, f"{root}/reviews")
     if stored is None:
         stored = current_reviews(read_reviews(spark, tables_dir))

@@ -50,21 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def source_fingerprint(spark: SparkSession, source: str) -> str:
-    """Short digest of a source folder's path, total size, file count and modification time.
+    """Short digest of a source folder's path and of each file's path, size and modification time.
 
     Derived tables are keyed by it, so changed inputs never reuse stale results.
     """
     fs, jpath = hadoop_fs(spark, source)
     parts = [os.path.abspath(source) if "://" not in source and not source.startswith("file:") else source]
     if fs.exists(jpath):
-        summary = fs.getContentSummary(jpath)
-        parts += [str(summary.getLength()), str(summary.getFileCount()),
-                  str(fs.getFileStatus(jpath).getModificationTime())]
+        files, found = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder where ``job`` keeps the tables it derives from the tables in ``source``."""
+def job_dir(spark: SparkSession, job: str, source: str, *settings) -> str:
+    """Folder where ``job`` keeps the tables it derives from the tables in ``source`` under ``settings``.
+
+    ``settings`` are all arguments that change the result.
+    """
+    if settings:
+        job = f"{job}-{hashlib.sha1(repr(settings).encode('utf-8')).hexdigest()[:8]}"
     base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(source))) or "tables"
     return f"{checkpoint_root(spark)}/opinio/{job}/{base}-{source_fingerprint(spark, source)}"
 

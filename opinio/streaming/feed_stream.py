@@ -52,8 +52,9 @@ def lexicon_scorer(weights: dict[str, float], bias: float) -> Callable[[DataFram
 def daily_counts_of(kept: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Rated kept rows per review day that arrived at most ``late_days`` after the day began."""
     day = review_day(F.col("unixReviewTime"))
-    day_start = F.timestamp_seconds(F.floor(F.col("unixReviewTime") / 86400) * 86400)
-    on_time = F.col("ingested_at") <= day_start + F.make_interval(days=F.lit(late_days))
+    # Counted in seconds: calendar days would shift by an hour where the session's time zone changes its clocks.
+    last = (F.floor(F.col("unixReviewTime") / 86400) + late_days) * 86400
+    on_time = F.unix_micros("ingested_at") <= last * 1_000_000
     rated = kept.filter(F.col("overall").isNotNull() & F.col("unixReviewTime").isNotNull() & on_time)
     return rated.groupBy(day.alias("review_day")).agg(
         F.count("*").alias("n_reviews"), F.count_if(is_positive(F.col("overall"))).alias("n_positive"))
