@@ -37,7 +37,7 @@ class FollowRegularisedLeader:
         self.squares[at] = after
 
 
-def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int, features: Callable[[pa.Array], list],
+def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int, features: Callable[[pa.Array], Iterator[tuple]],
                   fit: Callable[[list, np.ndarray], np.ndarray]) -> np.ndarray:
     """Train in one task on at most ``rows`` labelled documents.
 

@@ -6,6 +6,8 @@ texts; scoring is one sparse dot product per document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,23 +22,20 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _REPEATED = np.uint64(0x5851F42D4C957F2D)
 
 
-def ngram_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def ngram_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct hashed words and word pairs with their weights, of length 1 together.
 
     A word that follows itself gives one common feature, whatever the word.
     """
-    out = []
     for a, b in text_slices(texts):
         words = split_words(texts[a:b])
         left, right = words.hashes[:-1], words.hashes[1:]
         pairs = np.where(left == right, _REPEATED, mix(left * _PAIR + right))
-        single = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
-        double = (pairs >> np.uint64(64 - BITS)).astype(np.int64)
+        single = (words.hashes >> np.uint64(64 - BITS)).astype(np.int32)
+        double = (pairs >> np.uint64(64 - BITS)).astype(np.int32)
         for start, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             found, counts = np.unique(np.concatenate([single[start:end], double[start:max(start, end - 1)]]), return_counts=True)
-            value = np.sqrt(counts)
-            out.append((found, value / max(1.0, np.sqrt(counts.sum()))))
-    return out
+            yield found, np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
 
 def fit_weights(rows: list, labels: np.ndarray, passes: int = 3) -> np.ndarray:

@@ -8,6 +8,8 @@ of documents are enough to find the sentences.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,25 +27,23 @@ _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?\n"]] = True
 
 
-def sentence_features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def sentence_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: its hashed words and word beginnings, the sentence number of each, and every sentence's byte range.
 
     Sentences end at ``.``, ``!``, ``?`` or a line break; those without a word are left out.
     """
-    out = []
     for a, b in text_slices(texts):
         words = split_words(texts[a:b], NOT_ALPHANUMERIC)
         ends = np.cumsum(_ENDS[words.data])
-        features = (np.stack([words.hashes, ~words.stems(STEM)], 1) >> np.uint64(64 - BITS)).astype(np.int64)
+        features = (np.stack([words.hashes, ~words.stems(STEM)], 1) >> np.uint64(64 - BITS)).astype(np.int32)
         for i, (start, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
             if start == end:
-                out.append((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64)))
+                yield np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros((0, 2), np.int64)
                 continue
             _, first, sentence = np.unique(ends[words.start[start:end]], return_index=True, return_inverse=True)
             last = np.append(first[1:], end - start) - 1
             spans = np.stack([words.start[start + first], words.end[start + last]], 1) - words.offsets[i]
-            out.append((features[start:end].ravel(), np.repeat(sentence, 2), spans))
-    return out
+            yield features[start:end].ravel(), np.repeat(sentence, 2).astype(np.int32), spans
 
 
 def _sentences(row: tuple, weights: np.ndarray) -> np.ndarray:
