@@ -43,6 +43,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
+        # The worker stays for later tasks: hand its free memory back.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
