@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from opinio.session import checkpoint_root, hadoop_fs, ship_package
 
 
+#: Spark setting: remove the shuffle files of a query when it ends. Once its table is written, nothing reads them.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Writes tables below a new folder of its own, so a lost executor never loses them.
 
@@ -25,7 +29,12 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, "false")
+        self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(FREE_SHUFFLES, before)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
