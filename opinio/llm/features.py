@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.llm.scratch import map_batches
+from opinio.llm.scratch import free_memory, map_batches
 from opinio.session import ship_package
 
 
@@ -61,6 +61,8 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, rows: int, features: Calla
         if found:
             weights = fit([row[1] for row in found[:rows]], np.array([row[2] for row in found[:rows]]))
             yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary())], ["weights"])
+        found.clear()
+        free_memory()
 
     ship_package(docs.sparkSession)
     found = sample.repartition(1).mapInArrow(train, "weights binary").collect()

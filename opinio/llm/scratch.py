@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -45,6 +46,14 @@ class Scratch:
             fs.delete(path, True)
 
 
+def free_memory() -> None:
+    """Hand a Python worker's free memory back to the system at the end of a task, as the worker stays for later ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df`` on the executors."""
     ship_package(df.sparkSession)
@@ -52,8 +61,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
-        # The worker stays for later tasks: hand its free memory back.
-        pa.default_memory_pool().release_unused()
+        free_memory()
 
     return df.mapInArrow(run, schema)
 
