@@ -49,6 +49,17 @@ def test_near_duplicates_equal_all_pairs(spark):
         (i, len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # 84% of each page is the template, too little for a link; pages 2i and 2i + 1 of the first 120 share 2% more.
+    template = [f"t{i}" for i in range(424)]
+    texts = []
+    for i in range(2400):
+        shared = [f"s{i // 2}-{j}" for j in range(14)] if i < 120 else []
+        texts.append(" ".join(template + shared + [f"o{i}-{j}" for j in range(80 - len(shared))]))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 if i < 120 else i for i in range(2400)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
 
