@@ -23,8 +23,13 @@ ISO_DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
 DOTTED_DATE = r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\d)"
 SLASHED_DATE = r"(?<![\d/])\d\d/\d\d/\d{4}(?![\d/])"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\d+])\+\d{9,15}(?!\d)"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
+PHONE = (r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|(?<![\d+])\+\d{1,3}[ .-]\(?\d{1,4}\)?[ .-]\d{3,4}[ .-]\d{4}(?!\d)"
+         r"|(?<![\d+])\+\d(?:[ .()-]{0,2}\d){8,14}(?!\d)")
+#: Usual ways to write a card number.
+_GROUPED = r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+#: A last short group may belong to the number or not: the check digit tells. Longer text behind it is never taken along.
+CARD = rf"(?<![\d.-])(?:{_GROUPED}(?![ -]\d{{1,4}}(?!\d|[ ./:-]\d))(?!-\d)|\d(?:[ -]?\d){{12,22}}(?![\d-]))"
 PATTERN = "|".join([EMAIL, ADDRESS, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, PHONE, CARD])
 
 #: 100 years have this many days, 75 times 487, when they hold 25 leap days.
@@ -76,6 +81,10 @@ def _check_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """``value`` with a new number in place of the card number in it, if any has a right check digit.
+
+    Numbers in a usual grouping come first, then all digits, then all but the last group.
+    """
     def renumber(digits: Column) -> Column:
         # The issuer's first digit stays; the check digit follows from the others.
         body = F.length(digits) - 2
@@ -86,8 +95,18 @@ def _card(value: Column, key: str) -> Column:
             open_end = F.concat(digits.substr(1, 1), _padded(pair.left, half), _padded(pair.right, body - half), F.lit("0"))
             return _let(open_end, lambda d: F.concat(
                 d.substr(F.lit(1), F.length(d) - 1), ((10 - _check_sum(d)) % 10).cast("string")))
-        return F.when(_check_sum(digits) == 0, _let(_let(moved, closed), lambda d: _written_like(value, d))).otherwise(value)
-    return _let(_digits(value), renumber)
+        return _let(moved, closed)
+
+    def valid(number: Column) -> Column:
+        return _let(_digits(number), lambda d: F.length(d).between(13, 19) & (_check_sum(d) == 0))
+
+    def replaced(number: Column) -> Column:
+        at = F.position(number, value)
+        return F.concat(value.substr(F.lit(1), at - 1), _written_like(number, _let(_digits(number), renumber)),
+                        value.substr(at + F.length(number), F.length(value)))
+    numbers = F.concat(F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({_GROUPED}))"), F.lit(1)),
+                       F.array(value, F.regexp_replace(value, r"[ -]\d+$", "")))
+    return _let(F.get(F.filter(numbers, valid), F.lit(0)), lambda n: F.coalesce(replaced(n), value))
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -92,6 +92,22 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert re.fullmatch(r"from \d+\.\d+\.\d+\.\d+ call \+1 \(375\) \d{3}-\d{4} u[0-9a-f]{16}@mail\.example\.com", got[5])
 
 
+def test_pseudonyms_of_numbers_with_digits_around_them(spark):
+    # All personal values are made up.
+    card, phone = "4111 1111 1111 1111", "212 555 0100"
+    texts = [card, f"{card} 12/27", f"{card} 123", "4111111111111111 123", f"2024 {card}", f"{card} {phone}", f"{card} {card}", f"{card} 10.20.30.40",
+             phone, "+44 20 7946 0958", "+33 1 23 45 67 89", "6304 1234 5678 9012 347", "1234 5678 9012 3456"]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "secret").orderBy("doc_id").collect()]
+    new, call = got[0], got[8]
+    assert new != card and call != phone and call.startswith("212 ")
+    assert got[1:7] == [f"{new} 12/27", f"{new} 123", new.replace(" ", "") + " 123", f"2024 {new}", f"{new} {call}", f"{new} {new}"]
+    assert re.fullmatch(new + r" \d+\.\d+\.\d+\.\d+", got[7]) and "10.20.30.40" not in got[7]
+    assert re.fullmatch(r"\+44 20 \d{4} \d{4}", got[9]) and re.fullmatch(r"\+33 1 \d\d \d\d \d\d \d\d", got[10])
+    assert got[9] != texts[9] and got[10] != texts[10]
+    assert re.fullmatch(r"6\d{3} \d{4} \d{4} \d{4} \d{3}", got[11]) and got[11] != texts[11]
+    assert got[12] == texts[12]
+
+
 def test_quotations_order_a_conversation(spark):
     texts = ["Hello there", "> Hello there\nGeneral answer", "> > Hello there\n> General answer\nLast word", None, "> unknown\nalone"]
     rows = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
