@@ -3,7 +3,8 @@
 Texts are first encoded in chunks, each with its own list of distinct words.
 Chunks send these lists, not their texts, to where each word is counted, and
 get the corpus counts back. Counts give the unigram score and the choice of
-words within rare classes; the recurrent network gives the rest.
+words within rare classes; the recurrent network gives the rest. It learns from
+all texts that are not held out, in shards whose states are averaged.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ from opinio.session import ship_package
 CHUNK = 6 << 20
 #: Distinct words of all chunks that one task counts at once, on average.
 COUNTED_TOGETHER = 1_000_000
-#: Documents that the network is trained on, on average.
-SAMPLE = 4_000
+#: Times that the network's shards are averaged, and tokens that one shard learns from in between, on average.
+#: More text makes more shards, not longer ones.
+AVERAGED = 4
+SHARD_TOKENS = 500_000
+#: Numbers of the network's state that are averaged together.
+_PIECE = 16_384
 #: The end of a text, as a word that no text contains.
 _END = np.uint64(0)
 
@@ -127,50 +132,74 @@ class Vocabulary:
         return out
 
 
-def score_likelihood(docs: DataFrame, text: str = "text", key: str = "doc_id", held_out: str = "held_out",
-                     sample: int = SAMPLE) -> DataFrame:
+def _trained(encoded: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """The network after one pass over all texts that are not held out."""
+    shards = vocabulary.tokens // (AVERAGED * SHARD_TOKENS) + 1
+    known = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    state = recurrent.untrained()
+
+    def lessons(turn: int):
+        def choose(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for row in range(len(batch)):
+                keys, held, lengths, tokens, words, kinds = (c[row].as_py() for c in batch.columns)
+                words, tokens = np.frombuffer(words, np.uint64), np.frombuffer(tokens, np.int32)
+                edges = np.cumsum([0, *lengths])
+                # Key and words choose the place, so rows without a key spread as well.
+                place = mix(np.array(keys, np.int64).view(np.uint64) + np.add.reduceat(words[tokens], edges[:-1]))
+                chosen = np.flatnonzero((np.array(held) == 0) & (place % np.uint64(AVERAGED) == turn))
+                ids = known.value.ids(words, np.frombuffer(kinds, np.uint8)).astype(np.int16)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((place[chosen] // np.uint64(AVERAGED) % np.uint64(shards)).astype(np.int64)), pa.array(place[chosen].view(np.int64)),
+                    pa.array([ids[tokens[edges[i]:edges[i + 1]]].tobytes() for i in chosen], pa.binary())], ["shard", "place", "tokens"])
+        return choose
+
+    def learner(state: np.ndarray):
+        def learn(table: pa.Table) -> pa.Table:
+            rows = sorted(zip(table["place"].to_pylist(), table["tokens"].to_pylist()))
+            texts = [np.frombuffer(tokens, np.int16).astype(np.int64) for _, tokens in rows]
+            learnt, size = recurrent.fit(texts, state), sum(map(len, texts))
+            pieces = [learnt[a:a + _PIECE].tobytes() for a in range(0, len(learnt), _PIECE)]
+            return pa.table({"piece": pa.array(range(len(pieces)), pa.int64()), "shard": pa.array([table["shard"][0].as_py()] * len(pieces), pa.int64()),
+                             "size": pa.array([size] * len(pieces), pa.int64()), "state": pa.array(pieces, pa.binary())})
+        return learn
+
+    def average(table: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "size", "state"))))
+        total = sum(size * np.frombuffer(state, np.float32).astype(np.float64) for _, size, state in rows)
+        mean = (total / sum(size for _, size, _ in rows)).astype(np.float32)
+        return pa.table({"piece": table["piece"][:1], "state": pa.array([mean.tobytes()], pa.binary())})
+
+    source = encoded.select("documents", "held_out", "lengths", "tokens", "words", "kinds")
+    for turn in range(AVERAGED):
+        learnt = map_batches(source, lessons(turn), "shard long, place long, tokens binary").groupBy("shard").applyInArrow(
+            learner(state), "piece long, shard long, size long, state binary")
+        pieces = sorted(learnt.groupBy("piece").applyInArrow(average, "piece long, state binary").collect())
+        if pieces:
+            state = np.frombuffer(b"".join(p.state for p in pieces), np.float32)
+    return recurrent.unpack(state)[1][0]
+
+
+def score_likelihood(docs: DataFrame, text: str = "text", key: str = "doc_id", held_out: str = "held_out") -> DataFrame:
     """Score whole texts, learning only from rows whose column ``held_out`` is not true.
 
     Words are separated by ASCII white space, with A-Z lower-cased; the end of
     a text is one more token, the only one of a null or empty text. Returns
     ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
     ``train_tokens, base_score`` (add-one unigrams) and ``score`` (the
-    recurrent model), both log10 of the text's probability. The network learns
-    from about ``sample`` documents; counts cover all.
+    recurrent model), both log10 of the text's probability.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "language-model")
     encoded = scratch.keep(_encoded(docs.select(
         F.col(key).cast("long"), F.col(text), F.coalesce(held_out, F.lit(False)))), "encoded")
-    size = encoded.agg(F.sum(F.octet_length("words")), F.sum(F.size("documents"))).first()
-    buckets = (size[0] or 0) // 8 // COUNTED_TOGETHER + 1
+    size = encoded.agg(F.sum(F.octet_length("words"))).first()[0]
+    buckets = (size or 0) // 8 // COUNTED_TOGETHER + 1
     counted = scratch.keep(map_batches(
         encoded.select("chunk", "words", "kinds", "counts"), _distribute(buckets),
         "bucket long, chunk long, words binary, kinds binary, counts binary",
     ).groupBy("bucket").applyInArrow(_count, "chunk long, bucket long, totals binary"), "counted")
     vocabulary = Vocabulary([r.totals for r in counted.where("chunk is null").select("totals").collect()])
-    share = min(1.0, sample / max(1, size[1] or 0))
-
-    def choose(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for keys, held, lengths, tokens, words, kinds in zip(*(c.to_pylist() for c in batch.columns)):
-            place = mix(np.array(keys, np.int64).view(np.uint64))
-            chosen = (np.array(held) == 0) & (place <= np.uint64(share * ((1 << 64) - 1025)))
-            ids = vocabulary.ids(np.frombuffer(words, np.uint64), np.frombuffer(kinds, np.uint8))
-            edges = np.cumsum([0, *lengths])
-            tokens = np.frombuffer(tokens, np.int32)
-            rows += [(int(place[i] >> np.uint64(1)), ids[tokens[edges[i]:edges[i + 1]]].astype(np.int16).tobytes()) for i in np.flatnonzero(chosen)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["place", "tokens"])
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        model = recurrent.fit([np.frombuffer(tokens, np.int16).astype(np.int64) for _, tokens in rows])
-        yield pa.RecordBatch.from_arrays([pa.array(list(model)), pa.array([v.tobytes() for v in model.values()])], ["name", "value"])
-
-    chosen = map_batches(encoded.select("documents", "held_out", "lengths", "tokens", "words", "kinds"), choose, "place long, tokens binary")
-    learnt = {r.name: r.value for r in chosen.repartition(1).mapInArrow(train, "name string, value binary").collect()}
-    model = {k: np.frombuffer(learnt[k], np.float32).reshape(v.shape) if k in learnt else v for k, v in recurrent.initial().items()}
+    model = _trained(encoded, vocabulary)
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -129,25 +129,42 @@ def _gradients(model: dict, before: np.ndarray, words: np.ndarray, h: np.ndarray
     return grad, h
 
 
-def fit(documents: list[np.ndarray], passes: int = 1, rate: float = 0.005, seed: int = 0) -> dict[str, np.ndarray]:
-    """Train with backpropagation cut after ``WINDOW`` steps; every lane reads documents one after another."""
+def pack(steps: float, *parts: dict[str, np.ndarray]) -> np.ndarray:
+    """Steps taken, weights and both moments of their gradients as one vector, so that states can be averaged."""
+    return np.concatenate([np.array([steps], np.float32), *(part[k].ravel() for part in parts for k in initial())])
+
+
+def unpack(state: np.ndarray) -> tuple[float, list[dict[str, np.ndarray]]]:
+    parts, at = [], 1
+    for _ in range(3):
+        parts.append({})
+        for k, v in initial().items():
+            parts[-1][k] = state[at:at + v.size].reshape(v.shape).copy()
+            at += v.size
+    return float(state[0]), parts
+
+
+def untrained(seed: int = 0) -> np.ndarray:
+    """The state before any training."""
     model = initial(seed)
-    if not documents:
-        return model
+    nothing = {k: np.zeros_like(v) for k, v in model.items()}
+    return pack(0, model, nothing, nothing)
+
+
+def fit(documents: list[np.ndarray], state: np.ndarray, rate: float = 0.005, seed: int = 0) -> np.ndarray:
+    """Train on from ``state`` with backpropagation cut after ``WINDOW`` steps; every lane reads documents one after another."""
+    turn, (model, first, second) = unpack(state)
     stream = np.concatenate([documents[i] for i in np.random.default_rng(seed).permutation(len(documents))])
-    length = max(1, len(stream) // LANES)
+    length = -(-len(stream) // LANES)
     lanes = np.resize(stream, (LANES, length)).T
-    first, second = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
-    turn = 0
-    for _ in range(passes):
-        h, before = np.zeros((LANES, WIDTH), np.float32), np.full((1, LANES), TOKENS - 1)
-        for at in range(0, length, WINDOW):
-            words = lanes[at:at + WINDOW]
-            grad, h = _gradients(model, np.concatenate([before, words[:-1]]), words, h)
-            before, turn = words[-1:], turn + 1
-            for k, g in grad.items():
-                g = np.clip(g, -0.1, 0.1)
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                model[k] -= rate * (first[k] / (1 - 0.9**turn)) / (np.sqrt(second[k] / (1 - 0.99**turn)) + 1e-8)
-    return model
+    h, before = np.zeros((LANES, WIDTH), np.float32), np.full((1, LANES), TOKENS - 1)
+    for at in range(0, length, WINDOW):
+        words = lanes[at:at + WINDOW]
+        grad, h = _gradients(model, np.concatenate([before, words[:-1]]), words, h)
+        before, turn = words[-1:], turn + 1
+        for k, g in grad.items():
+            g = np.clip(g, -0.1, 0.1)
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            model[k] -= rate * (first[k] / (1 - 0.9**turn)) / (np.sqrt(second[k] / (1 - 0.99**turn)) + 1e-8)
+    return pack(turn, model, first, second)

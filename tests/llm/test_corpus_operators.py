@@ -7,10 +7,12 @@ import re
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier,
                         quotations, toxicity, warc)
+from opinio.llm.words import mix
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -192,3 +194,15 @@ def test_base_likelihood_equals_counting(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
         assert math.isclose(r.base_score, sum(math.log10((seen[w] + 1) / (total + kinds + 1)) for w in own), abs_tol=1e-6)
         assert r.score < 0
+
+
+def test_network_learns_from_every_document(spark):
+    # Both tables have the same word counts; only the order of words in some of 8,000 documents differs.
+    scores = []
+    for step in (1, -1):
+        texts = [" ".join(f"w{(i + j) % 50}" for j in range(8)) for i in range(8000)]
+        late = mix(np.arange(8000, dtype=np.uint64)) > np.uint64(3 << 62)
+        texts = [" ".join(t.split()[::step]) if last else t for t, last in zip(texts, late)]
+        rows = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)] + [(8000, "w1 w2 w3", True)], "doc_id long, text string, held_out boolean")
+        scores.append(language_model.score_likelihood(rows).where("held_out").first())
+    assert scores[0].base_score == scores[1].base_score and scores[0].score != scores[1].score
