@@ -29,10 +29,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth is benchmark text."""
-    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    rejected = contamination.mark_contamination(docs, benchmark).where(contamination.contaminated()).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents of which less than a twentieth is benchmark text, without that text."""
+    cut = contamination.without_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ are streamed, as any other word ends every match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,21 +130,12 @@ def read_benchmark(benchmark: DataFrame, item: str = "item_id", text: str = "tex
     return {f"{name}\0{i}": found for i, (name, found) in enumerate(zip(table["item"].to_pylist(), words))}
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, text: str = "text",
-                       key: str = "doc_id") -> DataFrame:
-    """Find benchmark passages in every document.
-
-    Texts are lower-cased (A-Z) and cut into words of ASCII letters, digits and
-    all other characters. A passage is ``window`` consecutive words of an item,
-    or all words of a shorter item. Returns ``doc_id, n_words, n_hit`` (words
-    inside any passage), ``items`` (sorted names of the items found) and
-    ``spans`` (byte ranges of the hit words, neighbours joined). A null text
-    has no words; an empty benchmark hits nothing.
-    """
+def _searcher(benchmark: DataFrame, window: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """Search for batches of keys and texts, with the columns that ``mark_contamination`` describes."""
     items = {k: v for k, v in read_benchmark(benchmark).items() if v}
     automaton = SuffixAutomaton(items, window)
     vocabulary = np.unique(np.array([w for words in items.values() for w in words], np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((automaton, vocabulary))
+    shared = benchmark.sparkSession.sparkContext.broadcast((automaton, vocabulary))
 
     def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         automaton, vocabulary = shared.value
@@ -179,7 +170,21 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
             ], ["doc_id", "n_words", "n_hit", "items", "spans"])
 
-    return map_batches(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")), search,
+    return search
+
+
+def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, text: str = "text",
+                       key: str = "doc_id") -> DataFrame:
+    """Find benchmark passages in every document.
+
+    Texts are lower-cased (A-Z) and cut into words of ASCII letters, digits and
+    all other characters. A passage is ``window`` consecutive words of an item,
+    or all words of a shorter item. Returns ``doc_id, n_words, n_hit`` (words
+    inside any passage), ``items`` (sorted names of the items found) and
+    ``spans`` (byte ranges of the hit words, neighbours joined). A null text
+    has no words; an empty benchmark hits nothing.
+    """
+    return map_batches(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")), _searcher(benchmark, window),
                        "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start:bigint,end:bigint>>")
 
 
@@ -191,3 +196,30 @@ def contaminated(percent: int = 5) -> Column:
 def item_digest() -> Column:
     """SHA-256 of the sorted item names, joined by commas."""
     return F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 5, window: int = 13, text: str = "text") -> DataFrame:
+    """Drop rows of which at least ``percent`` of the words are benchmark text; cut the passages out of all others.
+
+    Every row is judged by its own text, with or without a key. Text that
+    becomes a passage when one is cut out of its middle is cut out as well.
+    """
+    search, place = _searcher(benchmark, window), docs.columns.index(text)
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        texts = batch.column(place)
+        marks = [m for part in search(pa.RecordBatch.from_arrays([texts, texts], ["doc_id", "text"]))
+                 for m in zip(*(part[c].to_pylist() for c in ("n_words", "n_hit", "spans")))]
+        kept, new = [], texts.to_pylist()
+        for row, (words, hit, spans) in enumerate(marks):
+            kept.append(not (hit and hit * 100 >= words * percent))
+            while kept[-1] and spans:
+                data = new[row].encode()
+                edges = [0, *(e for span in spans for e in (span["start"], span["end"])), len(data)]
+                new[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+                again = pa.array([new[row]], texts.type)
+                spans = next(search(pa.RecordBatch.from_arrays([again, again], ["doc_id", "text"])))["spans"][0].as_py()
+        columns = [pa.array(new, texts.type) if i == place else c for i, c in enumerate(batch.columns)]
+        yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(kept, pa.bool_()))
+
+    return map_batches(docs, cut, docs.schema)

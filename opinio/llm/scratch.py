@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from opinio.session import checkpoint_root, hadoop_fs, ship_package
 
@@ -54,7 +55,7 @@ def free_memory() -> None:
         trim(0)
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df`` on the executors."""
     ship_package(df.sparkSession)
 

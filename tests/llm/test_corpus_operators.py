@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier,
                         quotations, toxicity, warc)
 from opinio.llm.words import mix
@@ -163,6 +164,20 @@ def test_contamination_of_odd_rows(spark):
     assert got == {0: (22, 20, ["1"]), 1: (0, 0, []), 2: (0, 0, []), 3: (len(item[:40].split()), 0, [])}
 
 
+def test_pipeline_removes_benchmark_passages(spark):
+    item, other = (" ".join(f"{kind}{i}" for i in range(60)) for kind in ("word", "é"))
+    folder = tempfile.mkdtemp(prefix="benchmark-")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    nested = item[:item.index("word30")] + item + " " + item[item.index("word30"):]
+    filler = " ".join(f"é{i}" for i in range(3000))
+    rows = [(1, f"{filler} {item}. {other}", 0), (None, item, 0), (2, item, 0), (2, other, 0), (3, None, 0), (4, f"{filler} {nested} end", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {(r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.without_benchmarks(spark, docs, folder).collect()}
+    kept = [(1, f"{filler} . {other}"), (2, other), (3, None), (4, f"{filler}  end")]
+    assert {(k, t and " ".join(t.split())) for k, t, _ in got} == {(k, t and " ".join(t.split())) for k, t in kept}
+    assert all(n == (t and len(t)) for _, t, n in got)
+
+
 def test_statistics_and_outliers(spark):
     texts = ["plain words of a text " + t for t in made_up_texts(300, 5000, 8)] + ["# % & | " * 40 + " ".join(map(str, range(40))), None, "a\na\nb"]
     docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
