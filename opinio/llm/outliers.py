@@ -30,10 +30,10 @@ STATISTICS = {
     "sqrt(coalesce(try_divide(n_repeat_words, n_words), 0))": 0.1,
 }
 #: Share of a group's texts that its estimate rests on, and rounds of concentration.
-CENTRAL = 0.75
+CENTRAL = 0.5
 ROUNDS = 4
 #: Chance that a text of a normal group is rejected.
-REJECTED = 1e-7
+REJECTED = 1e-3
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = 1
 

@@ -187,6 +187,13 @@ def test_statistics_and_outliers(spark):
     assert sum(kept) >= 0.97 * len(kept) and not got[300].kept
 
 
+def test_outliers_in_a_source_with_a_third_of_junk(spark):
+    # Junk has symbols in three of ten words.
+    texts = [" ".join(f"w{i}x{j}" + "#" * (i % 3 == 0 and j % 10 < 3) for j in range(40 + i % 7)) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.judge_quality(docs).where("kept").collect()} == {i for i in range(300) if i % 3}
+
+
 def test_classifiers_on_held_out_rows(spark):
     texts = [t + (". You gribble thing." if i % 3 == 0 else ".") for i, t in enumerate(made_up_texts(600, 300, 4))]
     docs = documents(spark, texts + [None, ""])
