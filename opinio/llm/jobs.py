@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier, toxicity, warc)
+from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier,
+                        ranked_search, toxicity, warc)
 from opinio.llm.scratch import Scratch
 
 
@@ -100,3 +101,8 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document; a seventh of the documents is held out from training."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text", (remainder(7) == 2).alias("held_out"))
     return language_model.score_likelihood(docs)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by their rare common terms."""
+    return ranked_search.best_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
