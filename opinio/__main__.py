@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from opinio.plans import corpus, feed, linear, neural, reports, runs
+from opinio.plans import corpus, feed, linear, neural, reports, runs, selection
 
-MODULES = (corpus, reports, runs, feed, linear, neural)
+MODULES = (corpus, reports, runs, feed, linear, selection, neural)
 
 
 def jobs() -> dict:

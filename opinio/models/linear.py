@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -54,24 +54,46 @@ class LinearModel:
                            spark.read.parquet(f"{path}/coefficients"), k)
 
 
+@dataclass
+class LinearFeatures:
+    """A vocabulary and its IDF weights, fitted on some documents, that turn any documents into vectors."""
+
+    vocabulary: DataFrame
+    idf: DataFrame
+    k: int
+
+    @staticmethod
+    def fit(train: DataFrame, k: int, tokens: str = "filtered", id_col: str = "review_id") -> "LinearFeatures":
+        vocab = voc.fit_vocabulary(voc.document_terms(train, tokens, id_col), k).cache()
+        return LinearFeatures(vocab, voc.idf_weights(vocab, train.select(F.count("*")).scalar()).cache(), k)
+
+    def __post_init__(self) -> None:
+        # Model-sized: at most k terms and k weights.
+        self.terms = [r.term for r in self.vocabulary.orderBy("term_id").select("term").collect()]
+        self.weights = [r.idf for r in self.idf.orderBy("term_id").select("idf").collect()]
+
+    def vectors(self, docs: DataFrame, tokens: str = "filtered", keep: tuple[str, ...] = ("label",)) -> DataFrame:
+        """``(*keep, _features)``: sparse TF-IDF vectors of ``docs``."""
+        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol=tokens, outputCol="_tf")
+        scale = ElementwiseProduct(scalingVec=Vectors.dense(self.weights), inputCol="_tf", outputCol="_features")
+        return scale.transform(counter.transform(docs.select(tokens, *keep))).select(*keep, "_features")
+
+    def with_coefficients(self, fitted: LogisticRegressionModel) -> LinearModel:
+        coef = [(i, t, float(c)) for i, (t, c) in enumerate(zip(self.terms, fitted.coefficients.toArray()))]
+        coef.append((-1, None, float(fitted.intercept)))
+        coefficients = self.vocabulary.sparkSession.createDataFrame(coef, "term_id int, term string, coefficient double")
+        return LinearModel(self.vocabulary, self.idf, coefficients, self.k)
+
+
 def fit_logistic_regression(train: DataFrame, k: int = voc.LINEAR_VOCAB_SIZE, tokens: str = "filtered",
-                            label: str = "label", id_col: str = "review_id") -> LinearModel:
-    """Fit vocabulary, IDF and logistic regression on training documents."""
-    spark = train.sparkSession
-    doc_terms = voc.document_terms(train, tokens, id_col)
-    vocab = voc.fit_vocabulary(doc_terms, k).cache()
-    idf = voc.idf_weights(vocab, train.select(F.count("*")).scalar()).cache()
-    # Model-sized: at most k terms and k weights.
-    terms = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
-    weights = [r.idf for r in idf.orderBy("term_id").select("idf").collect()]
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="_tf")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_tf", outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol=label, **LOGREG_SETTINGS)
-    fitted = lr.fit(scale.transform(counter.transform(train.select(tokens, label))))
-    coef = [(i, t, float(c)) for i, (t, c) in enumerate(zip(terms, fitted.coefficients.toArray()))]
-    coef.append((-1, None, float(fitted.intercept)))
-    coefficients = spark.createDataFrame(coef, "term_id int, term string, coefficient double")
-    return LinearModel(vocab, idf, coefficients, k)
+                            label: str = "label", id_col: str = "review_id", **settings) -> LinearModel:
+    """Fit vocabulary, IDF and logistic regression on training documents.
+
+    ``settings`` replace single ones of ``LOGREG_SETTINGS``.
+    """
+    features = LinearFeatures.fit(train, k, tokens, id_col)
+    lr = LogisticRegression(featuresCol="_features", labelCol=label, **LOGREG_SETTINGS | settings)
+    return features.with_coefficients(lr.fit(features.vectors(train, tokens, (label,))))
 
 
 def score_long_form(features: DataFrame, coefficients: DataFrame, intercept, ids: DataFrame, k: int,
@@ -99,3 +121,19 @@ def score_documents(model: LinearModel, docs: DataFrame, tokens: str = "filtered
     features = voc.tfidf(counts, model.idf, model.k, id_col)
     ids = docs.select(id_col, *(keep or []))
     return score_long_form(features, model.coefficients, model.intercept(), ids, model.k, id_col)
+
+
+def misleading_terms(model: LinearModel, wrong: DataFrame, n: int = 5, tokens: str = "filtered",
+                     id_col: str = "review_id") -> DataFrame:
+    """``(id, terms)``: the up to ``n`` terms that pushed each wrongly classified row hardest to its ``prediction``.
+
+    A term's push is its TF-IDF value times its coefficient. The strongest comes
+    first, equal ones in order of the term. Rows that no term pushed that way are left out.
+    """
+    counts = voc.term_counts(voc.document_terms(wrong, tokens, id_col), model.vocabulary, model.k, id_col)
+    coef = bounded_broadcast(model.coefficients.filter(F.col("term_id") >= 0), model.k)
+    push = F.col("tfidf") * F.col("coefficient") * F.when(F.col("prediction") == 1.0, 1.0).otherwise(-1.0)
+    pushed = (voc.tfidf(counts, model.idf, model.k, id_col).join(coef, "term_id")
+              .join(wrong.select(id_col, "prediction"), id_col).select(id_col, "term", push.alias("push")).filter("push > 0"))
+    strongest = F.array_sort(F.collect_list(F.struct((-F.col("push")).alias("order"), "term")))
+    return pushed.groupBy(id_col).agg(F.slice(strongest, 1, n).getField("term").alias("terms"))

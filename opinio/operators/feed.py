@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opinio.operators.current import merge_latest
 from opinio.sources.json_lines import outcome_before_resend, review_fields, with_line_checks
-from opinio.sources.tables import REVIEW_FIELDS_SCHEMA
+from opinio.sources.tables import REVIEW_COLUMNS, REVIEW_FIELDS_SCHEMA
 
 ORDER = ["arrived_at", "file_name", "line_no"]
 FIELD_NAMES = [f.name for f in REVIEW_FIELDS_SCHEMA.fields]
@@ -72,3 +72,11 @@ def validation_report(feed: DataFrame) -> DataFrame:
 def upsert(stored: DataFrame, kept: DataFrame) -> DataFrame:
     """Merge kept feed rows into stored reviews, keeping each review_id's latest version."""
     return merge_latest(stored, kept)
+
+
+def changes(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """``review_id`` of every review that merging ``kept`` into ``stored`` (one row a review) would add or alter."""
+    row = lambda df: df.select("review_id", F.struct(*REVIEW_COLUMNS).alias("row"))
+    after = row(merge_latest(stored.join(kept, "review_id", "left_semi"), kept))
+    before = row(stored).select("review_id", F.col("row").alias("before"))
+    return after.join(before, "review_id", "left").filter(~F.col("row").eqNullSafe(F.col("before"))).select("review_id")

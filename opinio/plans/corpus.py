@@ -47,8 +47,12 @@ def neural_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews with linear label, train/test split and filtered word tokens."""
-    cur = current(spark, tables_dir, ["review_id", "reviewText", "overall"])
-    return with_split(cur.select(
+    return label_and_split(current(spark, tables_dir, ["review_id", "reviewText", "overall"]))
+
+
+def label_and_split(reviews: DataFrame) -> DataFrame:
+    """Reviews with linear label, train/test split and filtered word tokens."""
+    return with_split(reviews.select(
         "review_id", null_negative_label(F.col("overall")).alias("label"),
         linear_tokens().alias("filtered")), TRAIN_TEST)
 

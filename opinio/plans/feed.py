@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opinio.operators import feed as FD
-from opinio.operators.current import current_reviews
-from opinio.session import hadoop_fs, job_dir, stored_table, write_table
+from opinio.session import job_dir, stored_table
+from opinio.sources.bucketed_table import BucketedTable
 from opinio.sources.json_lines import scan_review_lines
-from opinio.sources.tables import read_reviews, read_table
+from opinio.sources.tables import REVIEWS_SCHEMA, read_reviews, read_table
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,43 +36,29 @@ def ingest_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_table(spark, f"{root}/reviews", lambda: kept)
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    fs, path = hadoop_fs(spark, root)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(name.split("=", 1)[1]), bool(done)))
-    return sorted(found)
-
-
-def read_current_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None."""
-    committed = [v for v, done in _versions(spark, root) if done]
-    return spark.read.parquet(f"{root}/version={committed[-1]:06d}") if committed else None
+def review_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> BucketedTable:
+    """The stored reviews that ``upsert_reviews`` merges deliveries into."""
+    return BucketedTable(spark, store or job_dir(spark, "upsert_reviews", tables_dir), REVIEWS_SCHEMA, "review_id")
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge validated feed rows into the stored reviews, keeping each review's latest version.
 
-    The merged table is written as a new version folder; readers take the
-    newest folder whose write committed, so the swap is atomic and a failed
-    write leaves the previous version in place. The first run starts from the
-    ``reviews`` table; later runs start from the newest stored version.
-    Merging the same feed again yields the same rows. ``store`` names the
-    folder that remembers all earlier deliveries; without it, every state of
-    the input tables has a store of its own.
+    Only buckets in which the feed changes a review are rewritten, and all of
+    them take effect together; a delivery that changes nothing writes nothing.
+    The first run starts from the ``reviews`` table, later ones from the stored
+    reviews. Invalid lines go to the quarantine table of ``ingest_review_feed``.
+    ``store`` names the folder that remembers all earlier deliveries; without
+    it, every state of the input tables has a store of its own.
     """
-    root = store or job_dir(spark, "upsert_reviews", tables_dir)
-    stored = read_current_version(spark, f"{root}/reviews")
-    if stored is None:
-        stored = current_reviews(read_reviews(spark, tables_dir))
-    kept, quarantine = FD.ingest(read_feed(spark, tables_dir))
-    merged = FD.upsert(stored, kept)
-    existing = _versions(spark, f"{root}/reviews")
-    next_version = (existing[-1][0] + 1) if existing else 1
-    write_table(quarantine, f"{root}/quarantine/version={next_version:06d}")
-    return write_table(merged, f"{root}/reviews/version={next_version:06d}")
+    table = review_store(spark, tables_dir, store)
+    kept = ingest_review_feed(spark, tables_dir)
+    if not table.version():
+        table.replace(FD.upsert(read_reviews(spark, tables_dir), kept))
+        return table.read()
+    buckets = lambda rows: {r[0] for r in rows.select(table.bucket()).distinct().collect()}
+    stored = table.read(buckets(kept))
+    changed = buckets(FD.changes(stored, kept))
+    if changed:
+        table.replace(FD.upsert(table.read(changed), kept.filter(table.bucket().isin(changed))), changed)
+    return table.read()

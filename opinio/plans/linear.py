@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.models.linear import LinearModel, fit_logistic_regression, score_documents
+from opinio.functions.labels import label_null_negative as null_negative_label
+from opinio.functions.splits import TRAIN_TEST, split_of, text_hash_bucket
+from opinio.models.linear import LinearModel, fit_logistic_regression, misleading_terms, score_documents
 from opinio.operators import evaluation as EV
 from opinio.operators.vocabulary import LINEAR_VOCAB_SIZE
-from opinio.plans.corpus import linear_docs
+from opinio.plans.corpus import current, linear_docs, linear_tokens
 from opinio.session import job_dir, path_exists, stored_table
+from opinio.sources.json_lines import read_reviews_json, with_line_ids
 
 
 def _model_dir(spark, tables_dir):
@@ -68,6 +71,55 @@ def linear_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         "majority_accuracy double")
 
 
+def misclassified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test reviews that the linear model gets wrong, with the terms that misled it most; written as a table."""
+    def errors():
+        docs = linear_docs(spark, tables_dir)
+        model = stored_or_fitted(spark, tables_dir, docs)
+        ratings = current(spark, tables_dir, ["review_id", "overall"])
+        test = docs.filter(F.col("split") == "test")
+        wrong = stored_table(spark, f"{root}/wrong", lambda: score_documents(model, test, keep=["label", "filtered"]).filter("prediction <> label"))
+        return (wrong.join(misleading_terms(model, wrong), "review_id", "left").join(ratings, "review_id")
+                .select("review_id", "overall", "label", "prediction", "margin",
+                        F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
+    root = job_dir(spark, "misclassified_reviews", tables_dir)
+    return stored_table(spark, f"{root}/errors", errors)
+
+
+def train_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Train and test the linear sentiment classifier on a JSON-lines file (or folder) of reviews without keys.
+
+    Every line becomes a row with an id of its own, equal lines too; the keyed
+    rows are stored, so that later reads find the same ids. Equal texts are
+    either all trained on or all tested on. Returns one row: rows, distinct
+    ids and positives, rows trained and tested on, and the test results.
+    """
+    root = job_dir(spark, "json_reviews", path)
+    rows = stored_table(spark, f"{root}/reviews", lambda: with_line_ids(read_reviews_json(spark, path)))
+    docs = stored_table(spark, f"{root}/documents", lambda: rows.select(
+        "review_id", null_negative_label(F.col("overall")).alias("label"), linear_tokens().alias("filtered"),
+        split_of(text_hash_bucket(F.col("reviewText")), TRAIN_TEST).alias("split")))
+    if not path_exists(spark, f"{root}/model/coefficients/_SUCCESS"):
+        fit_logistic_regression(docs.filter("split = 'train'"), LINEAR_VOCAB_SIZE).save(f"{root}/model")
+    test = evaluate_model(LinearModel.load(spark, f"{root}/model", LINEAR_VOCAB_SIZE), docs.filter("split = 'test'"))
+    counts = docs.agg(F.count("*").alias("n_rows"), F.count_distinct("review_id").alias("n_ids"),
+                      F.count_if(F.col("label") == 1.0).alias("n_positive"), F.count_if(F.col("split") == "train").alias("n_train"))
+    return counts.join(test).select("n_rows", "n_ids", "n_positive", "n_train", "n_test", "auc", "accuracy", "majority_accuracy")
+
+
+def evaluate_model(model: LinearModel, test: DataFrame) -> DataFrame:
+    """One row: ``n_test``, exact ``auc`` (null if the labels are all equal), ``accuracy`` and ``majority_accuracy``."""
+    scored = score_documents(model, test, keep=["label"]).persist()
+    try:
+        auc = EV.roc_auc(scored, "margin", "label").first().auc
+        n, correct = EV.accuracy(scored).first()[:2]
+        majority = EV.majority_share(scored).first().majority_share
+    finally:
+        scored.unpersist()
+    return test.sparkSession.createDataFrame([(n, auc, correct / n if n else None, majority)],
+                                             "n_test bigint, auc double, accuracy double, majority_accuracy double")
+
+
 SWEEP_THRESHOLDS = [t / 4.0 for t in range(-8, 9)]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opinio.sources.tables import REVIEW_FIELDS_SCHEMA
 
@@ -125,9 +126,9 @@ def read_reviews_json(spark, path: str, min_partitions: int | None = None,
                       infer_schema: bool = False) -> DataFrame:
     """Reviews from JSON-lines files with the fixed review schema, one row per line.
 
-    No schema is inferred. Lines that are not JSON objects, or whose fields
-    have JSON types the schema cannot hold, give null fields and ``corrupt``
-    true. (JSON has no NaN, so a rating written as a bare NaN is corrupt.)
+    No schema is inferred. ``corrupt`` marks lines that are no JSON object or
+    have a field of another type; what cannot be read of them is null. Ratings
+    of NaN, which other writers put down as ``NaN`` or ``"NaN"``, stay NaN.
 
     With ``infer_schema`` the files are read by Spark's JSON reader with schema
     inference instead (an extra pass over the data, lenient typing, a
@@ -138,4 +139,13 @@ def read_reviews_json(spark, path: str, min_partitions: int | None = None,
         reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
         rows = reader.json(path)
         return rows.repartition(min_partitions) if min_partitions else rows
-    return scan_review_lines(read_json_lines(spark, path, min_partitions), ["file_name"])
+    schema = StructType([*REVIEW_FIELDS_SCHEMA.fields, StructField("_unread", StringType())])
+    parsed = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread"})
+    return read_json_lines(spark, path, min_partitions).select("file_name", parsed.alias("r")).select(
+        "file_name", *(f"r.{f.name}" for f in REVIEW_FIELDS_SCHEMA.fields),
+        (F.col("r").isNull() | F.col("r._unread").isNotNull()).alias("corrupt"))
+
+
+def with_line_ids(rows: DataFrame, id_col: str = "review_id") -> DataFrame:
+    """Give every row a number of its own as ``id_col``. Write the result: another read may number the rows differently."""
+    return rows.withColumn(id_col, F.monotonically_increasing_id())
