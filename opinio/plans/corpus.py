@@ -226,13 +226,12 @@ def pad_truncate(spark: SparkSession, tables_dir: str, length: int = voc.SEQUENC
 
 
 def build_sequences(spark: SparkSession, tables_dir: str, vocab: DataFrame,
-                    labelled_only: bool = True, length: int = voc.SEQUENCE_LENGTH) -> DataFrame:
+                    labelled_only: bool = True, length: int = voc.SEQUENCE_LENGTH, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """``(review_id, split, label, token_ids)`` with exactly ``length`` ids per review."""
     docs = neural_docs(spark, tables_dir)
     if labelled_only:
         docs = docs.filter(F.col("label").isNotNull())
-    enc = voc.encode_tokens(docs, "filtered", vocab, voc.NEURAL_VOCAB_SIZE,
-                            keep=["split", "label"], max_len=length)
+    enc = voc.encode_tokens(docs, "filtered", vocab, k, keep=["split", "label"], max_len=length)
     return enc.select("review_id", "split", "label", voc.pad_truncate(F.col("token_ids"), length).alias("token_ids"))
 
 
