@@ -2,26 +2,29 @@
 
 Deliveries land as files in a folder; each row is ``(file_name, line_no,
 arrived_at, line)``. A file-source stream reads them with an explicit schema
-in arrival order, and ``foreachBatch`` processes each micro-batch:
+in arrival order and checks every line. The digests of all passing lines are
+kept in Spark's state store, so a resent line is recognised however long ago it
+first came, at a cost that does not grow with the history. ``foreachBatch``
+then writes what is left of each micro-batch:
 
-1. check every line; failing lines go to ``quarantine`` with their reason;
-2. keep the first copy of each passing line text within the batch;
-3. drop texts already kept by an earlier batch (anti-join with ``seen``);
-4. append the kept reviews, their predictions and per-day counts.
+1. failing lines go to ``quarantine`` with their reason;
+2. first copies are appended as reviews, with their predictions;
+3. day totals are those of the batch before plus this batch's counts.
 
 Every write goes to a ``batch_id=N`` folder and overwrites it. Spark replays
-an unfinished batch with the same id and the same rows after a restart, so a
-replay rewrites identical output: nothing is lost or written twice. The
-``seen`` lookup only reads folders of earlier batches, so a replay never
-filters out its own lines.
+an unfinished batch with the same id, rows and state after a restart, so a
+replay rewrites identical output: nothing is lost or written twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opinio.functions.labels import is_positive
 from opinio.functions.scores import logit_to_class
@@ -32,7 +35,9 @@ from opinio.session import hadoop_fs, path_exists
 from opinio.sources.tables import FEED_SCHEMA
 
 LATE_DAYS = 30
-OUTPUTS = ("quarantine", "seen", "reviews", "predictions", "daily_parts")
+CHECKED = "file_name string, line_no long, arrived_at timestamp, line string, reason string"
+#: Keeps the state on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -42,6 +47,30 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
             .parquet(landing_dir))
 
 
+def _first_of_line(digest: tuple, copies: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a line's copies in this batch, unless an earlier batch had the line."""
+    if seen.exists:
+        return
+    first = None
+    for part in copies:
+        part = part.drop(columns="digest")
+        for row in part.itertuples(index=False, name=None):
+            place = (row[2], row[0], row[1])
+            if first is None or place < first[0]:
+                first = place, row
+    seen.update((True,))
+    yield pd.DataFrame([first[1]], columns=part.columns)
+
+
+def without_resends(stream: DataFrame) -> DataFrame:
+    """Checked lines of a feed stream: all failing ones with their ``reason``, and the first copy of each passing one."""
+    checked = FD.check_lines(stream)
+    passing = checked.filter(F.col("reason").isNull()).withColumn("digest", F.sha2("line", 256))
+    firsts = passing.groupBy("digest").applyInPandasWithState(
+        _first_of_line, CHECKED, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return firsts.unionByName(checked.filter(F.col("reason").isNotNull()))
+
+
 def lexicon_scorer(weights: dict[str, float], bias: float) -> Callable[[DataFrame], DataFrame]:
     """A scorer adding ``logit`` from a word-weight lexicon over word-character tokens."""
     def score(rows: DataFrame) -> DataFrame:
@@ -74,31 +103,20 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = FD.check_lines(batch).persist()
-        self._write(checked.filter(F.col("reason").isNotNull())
-                    .select("file_name", "line_no", "arrived_at", "reason", "line"), "quarantine", batch_id)
-        firsts = FD.first_copies(checked.filter(F.col("reason").isNull())).withColumn(
-            "line_hash", F.sha2(F.col("line"), 256))
-        seen_path = f"{self.out_dir}/seen"
-        if path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("line_hash", "line")
-            firsts = firsts.join(seen, ["line_hash", "line"], "left_anti")
-        firsts = firsts.persist()
-        kept = FD.kept_rows(firsts)
-        self._write(kept, "reviews", batch_id)
+        # Written once from the stream's state; everything else starts from the written rows.
+        self._write(batch.withColumn("passed", F.col("reason").isNull()), "lines", batch_id)
+        lines = spark.read.parquet(f"{self.out_dir}/lines/batch_id={batch_id}")
+        self._write(lines.filter("not passed").drop("passed"), "quarantine", batch_id)
+        self._write(FD.kept_rows(lines.filter("passed")), "reviews", batch_id)
         kept = spark.read.parquet(f"{self.out_dir}/reviews/batch_id={batch_id}")
         if self.scorer is not None:
             scored = self.scorer(kept).select(
                 "file_name", "line_no", "review_id", "logit", logit_to_class(F.col("logit"), 0.0).alias("prediction"))
             self._write(scored, "predictions", batch_id)
-        self._write(daily_counts_of(kept, self.late_days), "daily_parts", batch_id)
-        # Day totals over every batch so far, rebuilt from the per-batch parts (one row per day
-        # and batch), so a replayed batch cannot count twice.
-        parts = spark.read.parquet(f"{self.out_dir}/daily_parts").filter(F.col("batch_id") <= batch_id)
-        sum_daily_parts(parts).write.mode("overwrite").parquet(f"{self.out_dir}/daily")
-        self._write(firsts.select("line_hash", "line"), "seen", batch_id)
-        firsts.unpersist()
-        checked.unpersist()
+        days = daily_counts_of(kept, self.late_days)
+        if batch_id:
+            days = days.unionByName(spark.read.parquet(f"{self.out_dir}/daily/batch_id={batch_id - 1}").select(days.columns))
+        self._write(sum_daily_parts(days), "daily", batch_id)
 
 
 def run_feed_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -114,7 +132,8 @@ def run_feed_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     fs, out_path = hadoop_fs(spark, out_dir)
     if fresh and fs.exists(out_path) and len(fs.listStatus(out_path)) > 0:
         raise ValueError(f"{out_dir} must be empty or missing when a stream starts from a new checkpoint")
-    writer = (stream.writeStream.foreachBatch(FeedBatchWriter(out_dir, scorer))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = (without_resends(stream).writeStream.foreachBatch(FeedBatchWriter(out_dir, scorer))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -139,12 +158,15 @@ def stream_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stream's table of day totals over all processed batches."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/daily")
+    """Day totals as of the latest batch that has written them."""
+    fs, path = hadoop_fs(spark, f"{out_dir.rstrip('/')}/daily")
+    batches = sorted((int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path)), reverse=True)
+    latest = next(b for b in batches if path_exists(spark, f"{out_dir.rstrip('/')}/daily/batch_id={b}/_SUCCESS"))
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/daily/batch_id={latest}")
 
 
 def sum_daily_parts(parts: DataFrame) -> DataFrame:
-    """Day totals from per-batch day counts."""
+    """Day totals from several counts per day."""
     return parts.groupBy("review_day").agg(
         F.sum("n_reviews").cast("bigint").alias("n_reviews"), F.sum("n_positive").cast("bigint").alias("n_positive"),
     ).select("review_day", "n_reviews", "n_positive",

@@ -59,6 +59,10 @@ def test_stream_matches_batch_after_restart(spark):
     assert preds[("d2", 3)] == (1.5, 1.0) and preds[("d0", 2)] == (-1.5, 0.0)
     daily = {r.review_day: (r.n_reviews, r.n_positive) for r in FS.daily_counts(spark, out).collect()}
     assert daily == {datetime.date(2013, 3, 1): (4, 3)}
+    # What earlier batches kept is in the state, not in a table that later ones read.
+    assert sorted(os.listdir(out)) == ["daily", "lines", "predictions", "quarantine", "reviews"]
+    bad = {(r.file_name, r.line_no): r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert bad == {("d0", 4): "not_json", ("d1", 3): "missing_field"}
 
 
 def test_fresh_stream_refuses_a_folder_with_other_files(spark):
