@@ -17,7 +17,7 @@ from opinio.llm.scratch import free_name
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: One pattern per kind of value; possessive parts keep the scan linear in the text.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)++"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
 DOTTED_DATE = r"(?<![\d.])\d\d\.\d\d\.\d{4}(?!\d)"
@@ -34,6 +34,9 @@ PATTERN = "|".join([EMAIL, ADDRESS, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL,
 
 #: 100 years have this many days, 75 times 487, when they hold 25 leap days.
 _CENTURY = (75, 487)
+#: Counted from 1930, the first block of 100 years begins before year 1 and the last ends after 9999: what
+#: they have inside, as two factors, and the day on which the first begins.
+_FIRST, _LAST, _FIRST_DAY = (7, 1511), (23, 1109), -704_552
 
 
 def _number(digest: Column) -> Column:
@@ -138,12 +141,14 @@ def _address(value: Column, key: str) -> Column:
 def _date(value: Column, layout: str, key: str) -> Column:
     def move(day: Column) -> Column:
         number = F.datediff(day, F.to_date(F.lit("1930-01-01")))
-        century = F.floor(number / (_CENTURY[0] * _CENTURY[1]))
-        inside = number - century * (_CENTURY[0] * _CENTURY[1])
-        moved = permuted(F.floor(inside / _CENTURY[1]), inside % _CENTURY[1], F.lit(_CENTURY[0]), F.lit(_CENTURY[1]),
+        size = _CENTURY[0] * _CENTURY[1]
+        century = F.floor(number / size)
+        first, last = century == _FIRST_DAY // size, century == 80
+        rows, columns = (F.when(first, _FIRST[i]).when(last, _LAST[i]).otherwise(_CENTURY[i]) for i in range(2))
+        begin = F.greatest(century * size, F.lit(_FIRST_DAY))
+        moved = permuted(F.floor((number - begin) / columns), (number - begin) % columns, rows, columns,
                          F.concat(F.lit("date"), century), key)
-        shifted = _let(moved, lambda p: F.date_add(F.to_date(F.lit("1930-01-01")), (
-            century * (_CENTURY[0] * _CENTURY[1]) + p.left * _CENTURY[1] + p.right).cast("int")))
+        shifted = _let(moved, lambda p: F.date_add(F.to_date(F.lit("1930-01-01")), (begin + p.left * columns + p.right).cast("int")))
         return F.coalesce(F.date_format(shifted, layout), value)
     return _let(F.try_to_timestamp(value, F.lit(layout)).cast("date"), move)
 

@@ -11,6 +11,10 @@ import tiktoken
 #: How the vocabulary's byte-level model splits text before merging (possessive, so linear in the text).
 SPLIT = (r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s""")
 
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space that is too long for the model's own search. Its last character belongs to what follows.
+LONG_SPACE = re.compile(rf"(?<![{_SPACE}])[{_SPACE}]{{9999,}}+(?=[^{_SPACE}])")
+
 
 def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Token bytes with their ids, and special tokens, from a byte-level BPE JSON file."""
@@ -35,9 +39,10 @@ class Encoder:
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """Ids of ``text`` (null: none) followed by the id ``end``."""
         text = text or ""
-        if self.special.search(text):
-            found = self.model.encode(text, allowed_special="all")
-        else:
-            found = self.model.encode_ordinary(text)
+        cuts = [m.end() - 1 for m in LONG_SPACE.finditer(text)] if len(text) > 9999 else []
+        found = []
+        for a, b in zip([0, *cuts], [*cuts, len(text)]):
+            part = text[a:b] if cuts else text
+            found += self.model.encode(part, allowed_special="all") if self.special.search(part) else self.model.encode_ordinary(part)
         found.append(end)
         return np.array(found, np.uint32)

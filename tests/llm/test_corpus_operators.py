@@ -118,6 +118,66 @@ def test_quotations_order_a_conversation(spark):
     assert got == {0: (None, 0, 0, "Hello there"), 1: (0, 0, 1, "General answer"), 2: (1, 0, 2, "Last word"), 3: (None, 3, 0, ""), 4: (None, 4, 0, "alone")}
 
 
+def test_quoted_passages_lead_to_the_message_that_wrote_them(spark, monkeypatch):
+    # Messages made up for the test: a text of two paragraphs, two answers to one of them each, and one to both.
+    texts = ["First point,\non two lines.\n\nSecond point.", "> Second point.\nNo.", "> First  point,\n> on two lines.\nYes.",
+             "> First point,\nAgreed.\n> second point.\nNot so.", ">" * 200_000 + " deep", "> > Second point.\n> No.\nWhy?"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
+    got = {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in quotations.link_quotations(rows).collect()}
+    assert got == {0: (None, 0, 0), 1: (0, 0, 1), 2: (0, 0, 1), 3: (0, 0, 1), 4: (None, 4, 0), 5: (1, 0, 2)}
+
+    draw = random.Random(4)
+    lines = lambda: [f"{'> ' * draw.choice([0, 0, 1, 1, 2])}{draw.choice('abcdefgh')}" if draw.random() < 0.9 else "" for _ in range(draw.randrange(7))]
+    messages = [lines() for _ in range(300)]
+
+    def units(message, level):
+        split = [(line.count(">"), line.replace("> ", "")) for line in message]
+        kept = "\n".join(word if depth == level else "" for depth, word in split)
+        return ({" ".join(p.split()) for p in re.split("\n\n+", kept)} | set(kept.split("\n"))) - {""}
+    want = {}
+    for i, message in enumerate(messages):
+        votes = {}
+        for depth in (0, 1):
+            for unit in units(message, depth + 1):
+                original = next((j for j in range(i - 1, -1, -1) if unit in units(messages[j], depth)), None)
+                if original is not None:
+                    votes.setdefault(original, [0, 0])[depth] += 1
+        want[i] = max(votes, key=lambda j: (*votes[j], j)) if votes else None
+    rows = spark.createDataFrame([(i, "\n".join(m)) for i, m in enumerate(messages)], "message_id long, text string")
+    for size in (1_000_000, 300):
+        monkeypatch.setattr(quotations, "RANGE_ROWS", size)
+        assert {r.message_id: r.parent_id for r in quotations.link_quotations(rows).collect()} == want
+
+
+def test_pseudonyms_of_extreme_dates_and_hosts(spark):
+    # All personal values are made up.
+    days = ["0001-01-01", "0029-12-17", "0029-12-18", "9930-03-01", "9999-12-31", "9999-01-01"]
+    texts = days + ["john@müller.de", "a@b" + ".b" * 100_000]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "secret").orderBy("doc_id").collect()]
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\d", day) and day >= "0001-01-01" for day in got[:6]) and len(set(got[:6])) == 6
+    assert re.fullmatch(r"u[0-9a-f]{16}@müller\.de", got[6]) and re.match(r"u[0-9a-f]{16}@b\.b", got[7])
+
+
+def test_pseudonyms_of_all_first_and_last_days_are_a_permutation(spark):
+    for first, days in (("0001-01-01", 10_577), ("9930-03-02", 25_507)):
+        table = spark.range(days).selectExpr(f"cast(date_add(date'{first}', int(id)) as string) as text")
+        new = pseudonyms.pseudonymise(table, "secret")
+        assert new.exceptAll(table).isEmpty() and new.distinct().count() == days
+
+
+def test_tokens_of_very_long_white_space(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    from opinio.llm.tokens import Encoder, read_vocabulary
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, stated = Encoder(*read_vocabulary(path)), Tokenizer.from_file(path)
+    for text in ("a" + " " * 12_000 + "b", "\n" * 20_000 + "x \t" + "\u00a0" * 10_500 + "y" + " " * 11_000, " " * 9_999 + "<", "é 12  z"):
+        assert encoder.ids(text, 0).tolist() == [*stated.encode(text, add_special_tokens=False).ids, 0]
+    assert encoder.ids(" " * 1_000_000 + "a", 0)[-2:].tolist() == encoder.ids(" a", 0).tolist()
+
+
 def test_packing_places_every_piece_once(spark):
     draw = random.Random(5)
     lengths = [draw.randrange(1, 65) for _ in range(500)] + [64] * 40
