@@ -12,8 +12,9 @@ from opinio.functions.text import remove_stop_words as _remove_stop_words
 from opinio.functions.text import tokenize_regex as _tokenize_regex
 from opinio.functions.text import tokenize_whitespace as _tokenize_whitespace
 from opinio.operators import vocabulary as voc
+from opinio.operators.cores import k_core
 from opinio.operators.current import current_reviews
-from opinio.session import job_dir, stored_table
+from opinio.session import job_dir, path_exists, stored_table, write_table
 from opinio.sources.tables import read_reviews
 
 
@@ -50,11 +51,11 @@ def linear_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_and_split(current(spark, tables_dir, ["review_id", "reviewText", "overall"]))
 
 
-def label_and_split(reviews: DataFrame) -> DataFrame:
-    """Reviews with linear label, train/test split and filtered word tokens."""
+def label_and_split(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Reviews with linear label, train/test split and filtered word tokens, and the columns ``keep``."""
     return with_split(reviews.select(
         "review_id", null_negative_label(F.col("overall")).alias("label"),
-        linear_tokens().alias("filtered")), TRAIN_TEST)
+        linear_tokens().alias("filtered"), *(keep or [])), TRAIN_TEST)
 
 
 # ---------------------------------------------------------------- current reviews and labels
@@ -262,3 +263,25 @@ def assign_train_batches_epoch(spark: SparkSession, tables_dir: str, seed: int =
 def project_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews reduced to the two columns the classifiers read, keyed by review_id."""
     return current(spark, tables_dir, ["review_id", "reviewText", "overall"])
+
+
+def five_core_reviews(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Reviews of reviewers and products that each have at least ``k`` of them, also written as gzipped JSON lines.
+
+    With how many reviews of the set the reviewer wrote and the product has.
+    """
+    root = job_dir(spark, "core_reviews", tables_dir, k)
+
+    def core() -> DataFrame:
+        cur = current(spark, tables_dir, ["review_id", "reviewerID", "asin", "reviewText", "overall"])
+        kept = k_core(cur.select("review_id", "reviewerID", "asin"), ("reviewerID", "asin"), k,
+                      lambda rows, name: write_table(rows, f"{root}/{name}"))
+        by_reviewer = kept.groupBy("reviewerID").agg(F.count("*").alias("n_by_reviewer"))
+        of_product = kept.groupBy("asin").agg(F.count("*").alias("n_of_product"))
+        return (cur.join(kept.select("review_id"), "review_id").join(by_reviewer, "reviewerID").join(of_product, "asin")
+                .select("review_id", "reviewerID", "asin", "reviewText", "overall", "n_by_reviewer", "n_of_product"))
+
+    reviews = stored_table(spark, f"{root}/reviews", core)
+    if not path_exists(spark, f"{root}/json/_SUCCESS"):
+        reviews.drop("n_by_reviewer", "n_of_product").write.mode("overwrite").option("compression", "gzip").json(f"{root}/json")
+    return reviews

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from opinio.functions.labels import is_positive
 from opinio.operators import profiles as P
 from opinio.operators import sketches as S
+from opinio.operators import turning_points as TP
 from opinio.operators.vocabulary import NEURAL_VOCAB_SIZE
 from opinio.plans.corpus import current, linear_tokens, neural_docs, vocabulary_fit_on_train, with_split
+from opinio.session import job_dir, stored_table
 from opinio.sources.tables import read_table
 
 
@@ -78,3 +80,15 @@ def reviewer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive share, reviews and products per reviewer, from current rated reviews."""
     cur = current(spark, tables_dir, ["review_id", "reviewerID", "asin", "overall"])
     return P.reviewer_sentiment(cur)
+
+
+def product_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each product's reviews turned better or worse, and the words that came with the change."""
+    def rated() -> DataFrame:
+        cur = current(spark, tables_dir, ["review_id", "asin", "reviewText", "overall", "unixReviewTime"])
+        return cur.filter(F.col("overall").isNotNull()).select(
+            "asin", P.review_day(F.col("unixReviewTime")).alias("day"), is_positive(F.col("overall")).alias("positive"), linear_tokens().alias("tokens"))
+    reviews = stored_table(spark, job_dir(spark, "rated_by_day", tables_dir), rated)
+    changes = TP.change_days(reviews)
+    return changes.join(TP.rising_terms(reviews, changes), "asin", "left").withColumn(
+        "terms", F.coalesce("terms", F.array().cast("array<string>")))

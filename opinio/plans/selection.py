@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from opinio.functions.splits import hash_bucket
 from opinio.models.linear import LOGREG_SETTINGS, LinearFeatures, LinearModel, fit_logistic_regression
 from opinio.operators import evaluation as EV
 from opinio.operators.current import current_reviews
+from opinio.operators.profiles import review_day
 from opinio.operators.vocabulary import LINEAR_VOCAB_SIZE
 from opinio.plans.corpus import label_and_split, linear_docs
 from opinio.plans.feed import review_store, upsert_reviews
@@ -121,3 +124,45 @@ def promoted_model(spark: SparkSession, tables_dir: str, store: str | None = Non
         return None
     name = spark.read.parquet(f"{root}/results").filter("promoted").first().model
     return LinearModel.load(spark, f"{root}/{name}/model", LINEAR_VOCAB_SIZE)
+
+
+def backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test each year's reviews with the model that could have been trained before the year began.
+
+    One row per calendar year (UTC) with reviews whose key was not known by
+    then: ``year, n_train`` (reviews known), ``n_test, auc, accuracy`` and
+    ``stale_auc``, which the model of the year before reaches on the same rows.
+    Results without a model, for lack of reviews of both labels, are null.
+    """
+    root = job_dir(spark, "backtest_by_year", tables_dir)
+    reviews = read_reviews(spark, tables_dir)
+    docs = stored_table(spark, f"{root}/documents", lambda: label_and_split(
+        current_reviews(reviews, ["review_id", "reviewText", "overall", "unixReviewTime"]), ["unixReviewTime"]).select(
+        "review_id", "label", "filtered", F.year(review_day(F.col("unixReviewTime"))).alias("year")))
+    models: dict[int, LinearModel | None] = {}
+
+    def known_before(year: int) -> DataFrame:
+        begin = int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp())
+        return stored_table(spark, f"{root}/known/{year}", lambda: label_and_split(current_reviews(
+            reviews.filter(F.col("ingested_at") < F.timestamp_seconds(F.lit(begin))), ["review_id", "reviewText", "overall"])))
+
+    def model_of(year: int) -> LinearModel | None:
+        if year not in models:
+            known = known_before(year)
+            both = known.select("label").distinct().count() == 2
+            models[year] = fit_logistic_regression(known, LINEAR_VOCAB_SIZE).save(f"{root}/models/{year}") if both else None
+        return models[year]
+
+    def rows() -> DataFrame:
+        found = []
+        for year in sorted(r.year for r in docs.select("year").distinct().collect()):
+            known = known_before(year)
+            test = docs.filter(F.col("year") == year).join(known, "review_id", "left_anti")
+            n_test = test.count()
+            if not n_test:
+                continue
+            result = lambda model: evaluate_model(model, test).first()[1:3] if model else (None, None)
+            found.append((year, known.count(), n_test, *result(model_of(year)), result(model_of(year - 1))[0]))
+        return spark.createDataFrame(found, "year int, n_train bigint, n_test bigint, auc double, accuracy double, stale_auc double")
+
+    return stored_table(spark, f"{root}/years", rows)

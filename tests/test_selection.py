@@ -125,3 +125,21 @@ def test_a_delivery_without_valid_lines_gives_two_equal_models(spark):
     assert selection.promoted_model(spark, folder) is None
     current, candidate = sorted(selection.refresh_model(spark, folder).collect(), key=lambda r: r.promoted)
     assert candidate.model == "candidate" and current[1:5] == candidate[1:5] and candidate.auc is None
+
+
+def test_a_year_is_tested_by_what_was_known_before_it(spark, sf0001):
+    import datetime
+
+    rows = spark.read.parquet(f"{sf0001}/reviews.parquet").selectExpr("review_id", "unixReviewTime", "cast(ingested_at as double) as at").collect()
+    latest = {r.review_id: r for r in sorted(rows, key=lambda r: r["at"])}
+    want = {}
+    for year in range(2009, 2015):
+        begin = datetime.datetime(year, 1, 1, tzinfo=datetime.timezone.utc).timestamp()
+        end = datetime.datetime(year + 1, 1, 1, tzinfo=datetime.timezone.utc).timestamp()
+        known = {r.review_id for r in rows if r["at"] < begin}
+        tested = [i for i, r in latest.items() if begin <= r.unixReviewTime < end and i not in known]
+        if tested:
+            want[year] = (len(known), len(tested))
+    got = {r.year: r for r in selection.backtest_by_year(spark, sf0001).collect()}
+    assert {year: (r.n_train, r.n_test) for year, r in got.items()} == want
+    assert got[2009].auc is None and got[2009].accuracy is None and got[2014].auc is not None and got[2014].stale_auc is not None
