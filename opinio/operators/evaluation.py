@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.scores import bce_with_logits
 from opinio.operators.ordering import exclusive_running_sums, with_chunk
+from opinio.session import written_once
 
 DEFAULT_BINS = 1000
 
@@ -35,10 +36,11 @@ def roc_auc(scored: DataFrame, score: str = "logit", label: str = "label") -> Da
     """Exact area under the ROC curve: ``(n_pos, n_neg, auc)``.
 
     Rows are first aggregated per distinct score (partial aggregation before
-    the shuffle). Negatives below each score come from range-chunked running
-    sums, so no single task sorts all scores.
+    the shuffle) and written, so that the steps that follow never score again.
+    Negatives below each score come from range-chunked running sums, so no
+    single task sorts all scores.
     """
-    by_score = _counts_by(scored, F.col(score), label)
+    by_score = written_once(_counts_by(scored, F.col(score), label), "scores")
     ranked = exclusive_running_sums(by_score, "_key", ["neg"])
     return _auc_from_groups(ranked)
 
@@ -89,9 +91,12 @@ def confusion_counts(scored: DataFrame, group: list[str], prediction: str = "pre
                      label: str = "label") -> DataFrame:
     """Per group: true/false positives/negatives, accuracy, precision and recall (null when undefined)."""
     pred, truth = F.col(prediction) == 1.0, F.col(label) == 1.0
-    counts = scored.groupBy(*group).agg(
+    return _with_rates(scored.groupBy(*group).agg(
         F.count_if(pred & truth).alias("tp"), F.count_if(pred & ~truth).alias("fp"),
-        F.count_if(~pred & ~truth).alias("tn"), F.count_if(~pred & truth).alias("fn"))
+        F.count_if(~pred & ~truth).alias("tn"), F.count_if(~pred & truth).alias("fn")), group)
+
+
+def _with_rates(counts: DataFrame, group: list[str]) -> DataFrame:
     total = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
     return counts.select(
         *group, "tp", "fp", "tn", "fn",
@@ -104,10 +109,15 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float], score: str = "lo
                     label: str = "label") -> DataFrame:
     """Confusion counts and rates when rows score positive above each threshold.
 
-    The threshold grid is a short literal list, so each row fans out to a
-    bounded number of rows before a partially aggregated grouping.
+    Rows are counted once, by how many thresholds they lie above; only these
+    few counts are then combined for every threshold.
     """
-    grid = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
-    fanned = scored.select(F.col(score), F.col(label), grid).withColumn(
-        "prediction", F.when(F.col(score) > F.col("threshold"), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return confusion_counts(fanned, ["threshold"], "prediction", label)
+    cuts = sorted(float(t) for t in thresholds)
+    above = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda t: F.col(score) > t))
+    truth = F.col(label) == 1.0
+    counts = scored.groupBy(above.alias("_above")).agg(F.count_if(truth).alias("_pos"), F.count_if(~truth).alias("_neg"))
+    grid = F.explode(F.array(*(F.struct(F.lit(t).alias("threshold"), F.lit(i).alias("_i")) for i, t in enumerate(cuts)))).alias("g")
+    over = F.col("_above") > F.col("g._i")
+    part = lambda column, side: F.sum(F.when(side, F.col(column)).otherwise(0))
+    return _with_rates(counts.select("*", grid).groupBy(F.col("g.threshold").alias("threshold")).agg(
+        part("_pos", over).alias("tp"), part("_neg", over).alias("fp"), part("_neg", ~over).alias("tn"), part("_pos", ~over).alias("fn")), ["threshold"])

@@ -42,19 +42,27 @@ def kept_rows(firsts: DataFrame) -> DataFrame:
 
 def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a feed into (kept review rows, quarantined lines with a reason)."""
-    checked = check_lines(feed)
+    return sort_out(check_lines(feed))
+
+
+def sort_out(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` for lines that ``check_lines`` has checked."""
     quarantine = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "arrived_at", "reason", "line")
     kept = kept_rows(first_copies(checked.filter(F.col("reason").isNull())))
     return kept, quarantine
 
 
 def validation_report(feed: DataFrame) -> DataFrame:
-    """Lines per file and outcome: failing checks, 'resend' or 'valid'.
+    """``outcome_counts`` of a raw feed."""
+    return outcome_counts(check_lines(feed))
+
+
+def outcome_counts(checked: DataFrame) -> DataFrame:
+    """Checked lines per file and outcome: failing checks, 'resend' or 'valid'.
 
     Resends per file are the file's passing lines minus its first copies,
     so no join back to the feed is needed.
     """
-    checked = check_lines(feed)
     failed = (checked.filter(F.col("reason").isNotNull())
               .groupBy("file_name", F.col("reason").alias("outcome")).agg(F.count("*").alias("n_lines")))
     passing = checked.filter(F.col("reason").isNull())

@@ -8,7 +8,7 @@ happen after aggregating reviews per product, never on raw review rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.functions.labels import is_positive
@@ -108,16 +108,19 @@ def token_length_profile(docs: DataFrame, tokens: str = "filtered", cut: int = S
         F.max(n).cast("bigint").alias("max_tokens"))
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text, by which equal texts are found without moving them; null for null, empty and blank ones."""
+    return F.when(text.isNotNull() & (text != "") & ~is_blank(text), F.sha2(text, 256))
+
+
 def split_leakage_report(docs: DataFrame) -> DataFrame:
     """Texts present in two splits, per pair of splits.
 
-    Texts are compared exactly; null, empty and blank texts are skipped.
-    Counts per text and split are aggregated partially, so a text repeated
+    ``docs`` has the columns ``split`` and ``digest`` (see ``text_digest``);
+    rows without a digest are skipped. Counts per text and split are aggregated partially, so a text repeated
     across a large share of rows stays cheap.
     """
-    text = F.col("reviewText")
-    kept = docs.filter(text.isNotNull() & (text != "") & ~is_blank(text))
-    per_text = kept.groupBy("reviewText").agg(*[
+    per_text = docs.filter(F.col("digest").isNotNull()).groupBy("digest").agg(*[
         F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")])
     pairs = F.array(*[F.struct(F.lit(a).alias("split_a"), F.lit(b).alias("split_b"),
                                ((F.col(f"n_{a}") > 0) & (F.col(f"n_{b}") > 0)).alias("shared"),

@@ -15,6 +15,11 @@ def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_feed")
 
 
+def checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feed lines with the first check each fails, parsed and stored once for the jobs below."""
+    return stored_table(spark, job_dir(spark, "checked_feed", tables_dir), lambda: FD.check_lines(read_feed(spark, tables_dir)))
+
+
 def scan_review_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed line read with the fixed review schema, flagged ``corrupt`` when it does not fit."""
     return scan_review_lines(read_feed(spark, tables_dir), ["file_name", "line_no"])
@@ -22,7 +27,7 @@ def scan_review_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per delivered file and validation outcome."""
-    return FD.validation_report(read_feed(spark, tables_dir))
+    return FD.outcome_counts(checked_lines(spark, tables_dir))
 
 
 def ingest_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def ingest_review_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both tables are overwritten, so a rerun on the same feed writes the same tables.
     """
     root = job_dir(spark, "ingest_review_feed", tables_dir)
-    kept, quarantine = FD.ingest(read_feed(spark, tables_dir))
+    kept, quarantine = FD.sort_out(checked_lines(spark, tables_dir))
     stored_table(spark, f"{root}/quarantine", lambda: quarantine)
     return stored_table(spark, f"{root}/reviews", lambda: kept)
 

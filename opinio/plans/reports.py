@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.functions.labels import is_positive
+from opinio.functions.labels import is_positive, label_keep_null
 from opinio.operators import profiles as P
 from opinio.operators import sketches as S
 from opinio.operators import turning_points as TP
+from opinio.operators.current import current_reviews
 from opinio.operators.vocabulary import NEURAL_VOCAB_SIZE
 from opinio.plans.corpus import current, linear_tokens, neural_docs, vocabulary_fit_on_train, with_split
 from opinio.session import job_dir, stored_table
-from opinio.sources.tables import read_table
+from opinio.sources.tables import read_reviews, read_table
 
 
 def product_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def text_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_balance_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.label_balance_by_split(neural_docs(spark, tables_dir))
+    """Reviews, labelled reviews and positives per split; no text is read."""
+    cur = current(spark, tables_dir, ["review_id", "overall"])
+    return P.label_balance_by_split(with_split(cur.withColumn("label", label_keep_null(F.col("overall")))))
 
 
 def token_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +50,9 @@ def token_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = with_split(current(spark, tables_dir, ["review_id", "reviewText"]))
-    return P.split_leakage_report(cur)
+    """Texts that several splits share; only their digests are shuffled."""
+    reviews = read_reviews(spark, tables_dir).withColumn("digest", P.text_digest(F.col("reviewText")))
+    return P.split_leakage_report(with_split(current_reviews(reviews, ["review_id", "digest"])))
 
 
 def term_sentiment_share(spark: SparkSession, tables_dir: str, min_docs: int = 20) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of its own and return it read back, for steps that read it several times."""
+    return write_table(df, f"{checkpoint_root(df.sparkSession)}/opinio/{name}-{uuid.uuid4().hex}")
+
+
 def stored_table(spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
     """Read the table at ``path`` if its write committed; otherwise write ``build()`` there first.
 
