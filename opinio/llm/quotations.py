@@ -32,7 +32,7 @@ def _passages(level: int) -> Column:
     lines = F.transform("lines", lambda p: F.when(p.level == level, F.trim(F.regexp_replace(
         F.lower(F.regexp_replace(p.line, _MARKS, "")), r"\s+", " "))).otherwise(""))
     passages = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda p: F.trim(F.replace(p, F.lit("\n"), F.lit(" "))))
-    return F.transform(F.array_distinct(F.filter(F.concat(passages, lines), lambda p: p != "")), lambda p: F.sha2(p.cast("binary"), 256))
+    return F.transform(F.array_distinct(F.filter(F.concat(passages, lines), lambda p: p != "")), lambda p: F.unhex(F.substring(F.sha2(p.cast("binary"), 256), 1, 32)))
 
 
 def _nearest(marks: DataFrame) -> DataFrame:
@@ -84,18 +84,18 @@ def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "t
         F.struct(F.count_if(F.col("depth") == 0).alias("own"), F.count_if(F.col("depth") == 1).alias("nested"), "original").alias("votes"))
     parents = votes.groupBy("message_id").agg(F.max("votes").alias("votes")).select("message_id", F.col("votes.original").alias("parent_id"))
 
-    chain = scratch.keep(parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), "chain-0")
-    turn = 0
-    while True:
-        above = chain.select(F.col("message_id").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
+    # Every step doubles the way that a row has gone up its chain; rows that have reached the top are set aside.
+    rising = scratch.keep(parents.select("message_id", "parent_id", F.col("parent_id").alias("root"), F.lit(1).alias("depth")), "chain-0")
+    chain, turn = None, 0
+    while chain is None or not rising.isEmpty():
+        known = rising if chain is None else chain.union(rising)
+        above = known.select(F.col("message_id").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more"))
         turn += 1
-        moved = scratch.keep(chain.join(above, "root", "left").select(
+        moved = scratch.keep(rising.join(above, "root", "left").select(
             "message_id", "parent_id", F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next_root").isNotNull().alias("moved")), f"chain-{turn}")
-        chain = moved.drop("moved")
-        scratch.drop(f"chain-{turn - 1}")
-        if moved.where("moved").isEmpty():
-            break
+        arrived, rising = moved.where("not moved").drop("moved"), moved.where("moved").drop("moved")
+        chain = arrived if chain is None else chain.union(arrived)
     return parsed.select("message_id", "text").join(chain, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("root", "message_id").alias("conversation_id"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), "text")
