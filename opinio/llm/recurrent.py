@@ -117,15 +117,22 @@ def _gradients(model: dict, before: np.ndarray, words: np.ndarray, h: np.ndarray
         grad["members"][c], grad["member_bias"][c] = s[at].T @ inside, inside.sum(0)
         back[at] += inside @ model["members"][c].T
     back, later = back.reshape(*words.shape, WIDTH), 0.0
+    to_inputs, to_state = np.empty((2, *words.shape, 3 * WIDTH), np.float32)
     for t in range(len(words) - 1, -1, -1):
-        now, (previous, old, z, r, n, candidate) = back[t] + later, steps[t]
+        now, (_, old, z, r, n, candidate) = back[t] + later, steps[t]
         dn = now * (1 - z) * (1 - n * n)
-        dz = now * (old - n) * z * (1 - z)
-        dr = dn * candidate * r * (1 - r)
-        da = np.concatenate([dz, dr, dn * r], 1)
-        grad["state"] += old.T @ da
-        np.add.at(grad["inputs"], previous, np.concatenate([dz, dr, dn], 1))
+        dx, da = to_inputs[t], to_state[t]
+        dx[:, :WIDTH] = now * (old - n) * z * (1 - z)
+        dx[:, WIDTH:2 * WIDTH] = dn * candidate * r * (1 - r)
+        dx[:, 2 * WIDTH:] = dn
+        da[:, :2 * WIDTH] = dx[:, :2 * WIDTH]
+        da[:, 2 * WIDTH:] = dn * r
         later = now * z + da @ model["state"].T
+    # The whole window adds to the shared weights at once.
+    grad["state"] = np.concatenate([kept[1] for kept in steps]).T @ to_state.reshape(-1, 3 * WIDTH)
+    order = np.argsort(before, axis=None, kind="stable")
+    seen, first = np.unique(before.ravel()[order], return_index=True)
+    grad["inputs"][seen] = np.add.reduceat(to_inputs.reshape(-1, 3 * WIDTH)[order], first)
     return grad, h
 
 
