@@ -5,10 +5,10 @@ arrived_at, line)``. A file-source stream reads them with an explicit schema
 in arrival order and checks every line. The digests of all passing lines are
 kept in Spark's state store, so a resent line is recognised however long ago it
 first came, at a cost that does not grow with the history. ``foreachBatch``
-then writes what is left of each micro-batch:
+then writes each micro-batch:
 
 1. failing lines go to ``quarantine`` with their reason;
-2. first copies are appended as reviews, with their predictions;
+2. the earliest copies of new lines are appended as reviews, with their predictions;
 3. day totals are those of the batch before plus this batch's counts.
 
 Every write goes to a ``batch_id=N`` folder and overwrites it. Spark replays
@@ -18,13 +18,10 @@ replay rewrites identical output: nothing is lost or written twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from opinio.functions.labels import is_positive
 from opinio.functions.scores import logit_to_class
@@ -35,40 +32,36 @@ from opinio.session import hadoop_fs, path_exists
 from opinio.sources.tables import FEED_SCHEMA
 
 LATE_DAYS = 30
-CHECKED = "file_name string, line_no long, arrived_at timestamp, line string, reason string"
+BATCH_BYTES = 256 << 20
 #: Keeps the state on the executors' disks instead of in their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the delivery files in ``landing_dir`` (Parquet) in arrival order."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def read_feed_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Stream the delivery files in ``landing_dir`` (Parquet) in arrival order.
+
+    A micro-batch takes files up to ``bytes_per_trigger``, at least one, so the
+    number of batches follows the volume and not the number of deliveries.
+    """
+    return (spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger)
             .option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 
-def _first_of_line(digest: tuple, copies: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest of a line's copies in this batch, unless an earlier batch had the line."""
-    if seen.exists:
-        return
-    first = None
-    for part in copies:
-        part = part.drop(columns="digest")
-        for row in part.itertuples(index=False, name=None):
-            place = (row[2], row[0], row[1])
-            if first is None or place < first[0]:
-                first = place, row
-    seen.update((True,))
-    yield pd.DataFrame([first[1]], columns=part.columns)
+def with_new_digests(stream: DataFrame) -> DataFrame:
+    """Every line of a feed stream, checked, and one more row for each digest of a passing line that no earlier batch had.
+
+    Lines have ``new`` false; the added rows have it true and only a ``digest``.
+    """
+    checked = FD.check_lines(stream).withColumn("digest", F.when(F.col("reason").isNull(), F.sha2("line", 256)))
+    new = checked.filter(F.col("digest").isNotNull()).select("digest").dropDuplicates(["digest"])
+    return checked.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)), allowMissingColumns=True)
 
 
-def without_resends(stream: DataFrame) -> DataFrame:
-    """Checked lines of a feed stream: all failing ones with their ``reason``, and the first copy of each passing one."""
-    checked = FD.check_lines(stream)
-    passing = checked.filter(F.col("reason").isNull()).withColumn("digest", F.sha2("line", 256))
-    firsts = passing.groupBy("digest").applyInPandasWithState(
-        _first_of_line, CHECKED, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return firsts.unionByName(checked.filter(F.col("reason").isNotNull()))
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The earliest copy of each passing line of a batch that is new to the stream."""
+    new = lines.filter("new").select("digest")
+    return FD.first_copies(lines.filter("not new").join(new, "digest", "left_semi"))
 
 
 def lexicon_scorer(weights: dict[str, float], bias: float) -> Callable[[DataFrame], DataFrame]:
@@ -104,10 +97,10 @@ class FeedBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Written once from the stream's state; everything else starts from the written rows.
-        self._write(batch.withColumn("passed", F.col("reason").isNull()), "lines", batch_id)
+        self._write(batch, "lines", batch_id)
         lines = spark.read.parquet(f"{self.out_dir}/lines/batch_id={batch_id}")
-        self._write(lines.filter("not passed").drop("passed"), "quarantine", batch_id)
-        self._write(FD.kept_rows(lines.filter("passed")), "reviews", batch_id)
+        self._write(lines.filter(F.col("reason").isNotNull()).drop("digest", "new"), "quarantine", batch_id)
+        self._write(FD.kept_rows(first_copies(lines)), "reviews", batch_id)
         kept = spark.read.parquet(f"{self.out_dir}/reviews/batch_id={batch_id}")
         if self.scorer is not None:
             scored = self.scorer(kept).select(
@@ -133,7 +126,7 @@ def run_feed_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     if fresh and fs.exists(out_path) and len(fs.listStatus(out_path)) > 0:
         raise ValueError(f"{out_dir} must be empty or missing when a stream starts from a new checkpoint")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    writer = (without_resends(stream).writeStream.foreachBatch(FeedBatchWriter(out_dir, scorer))
+    writer = (with_new_digests(stream).writeStream.foreachBatch(FeedBatchWriter(out_dir, scorer))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()

@@ -65,6 +65,22 @@ def test_stream_matches_batch_after_restart(spark):
     assert bad == {("d0", 4): "not_json", ("d1", 3): "missing_field"}
 
 
+def test_small_deliveries_share_a_batch(spark):
+    # Deliveries made up for the test; the last one repeats a line of an earlier delivery with a smaller line number.
+    work = tempfile.mkdtemp(prefix="stream-small-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    os.makedirs(landing)
+    rows = [(f"d{i}", 5 - i, T0 + datetime.timedelta(days=i), _line(i % 4, "great")) for i in range(5)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
+        dst = os.path.join(landing, f"{i}.parquet")
+        shutil.copyfile(glob.glob(os.path.join(work, f"part{i}", "part-*.parquet"))[0], dst)
+        os.utime(dst, (row[2].timestamp(), row[2].timestamp()))
+    FS.run_feed_stream(FS.read_feed_stream(spark, landing), out, os.path.join(work, "ckpt"))
+    assert os.listdir(os.path.join(out, "reviews")) == ["batch_id=0"]
+    assert {(r.file_name, r.line_no) for r in FS.ingested_reviews(spark, out).collect()} == {("d0", 5), ("d1", 4), ("d2", 3), ("d3", 2)}
+
+
 def test_fresh_stream_refuses_a_folder_with_other_files(spark):
     import pytest
 
