@@ -64,7 +64,7 @@ class LinearFeatures:
 
     @staticmethod
     def fit(train: DataFrame, k: int, tokens: str = "filtered", id_col: str = "review_id") -> "LinearFeatures":
-        vocab = voc.fit_vocabulary(voc.document_terms(train, tokens, id_col), k).cache()
+        vocab = voc.fit_vocabulary(voc.document_terms(train, tokens, id_col, distinct_ids=True), k).cache()
         return LinearFeatures(vocab, voc.idf_weights(vocab, train.select(F.count("*")).scalar()).cache(), k)
 
     def __post_init__(self) -> None:
@@ -116,7 +116,7 @@ def score_long_form(features: DataFrame, coefficients: DataFrame, intercept, ids
 def score_documents(model: LinearModel, docs: DataFrame, tokens: str = "filtered",
                     id_col: str = "review_id", keep: list[str] | None = None) -> DataFrame:
     """Score documents with a fitted model: ``(id, *keep, margin, probability, prediction)``."""
-    doc_terms = voc.document_terms(docs, tokens, id_col)
+    doc_terms = voc.document_terms(docs, tokens, id_col, distinct_ids=True)
     counts = voc.term_counts(doc_terms, model.vocabulary, model.k, id_col)
     features = voc.tfidf(counts, model.idf, model.k, id_col)
     ids = docs.select(id_col, *(keep or []))
@@ -130,7 +130,7 @@ def misleading_terms(model: LinearModel, wrong: DataFrame, n: int = 5, tokens: s
     A term's push is its TF-IDF value times its coefficient. The strongest comes
     first, equal ones in order of the term. Rows that no term pushed that way are left out.
     """
-    counts = voc.term_counts(voc.document_terms(wrong, tokens, id_col), model.vocabulary, model.k, id_col)
+    counts = voc.term_counts(voc.document_terms(wrong, tokens, id_col, distinct_ids=True), model.vocabulary, model.k, id_col)
     coef = bounded_broadcast(model.coefficients.filter(F.col("term_id") >= 0), model.k)
     push = F.col("tfidf") * F.col("coefficient") * F.when(F.col("prediction") == 1.0, 1.0).otherwise(-1.0)
     pushed = (voc.tfidf(counts, model.idf, model.k, id_col).join(coef, "term_id")

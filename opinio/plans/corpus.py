@@ -130,7 +130,7 @@ def _neural_doc_terms(spark, tables_dir, train_only=False):
     docs = neural_docs(spark, tables_dir)
     if train_only:
         docs = docs.filter(F.col("split") == "train")
-    return voc.document_terms(docs, "filtered")
+    return voc.document_terms(docs, "filtered", distinct_ids=True)
 
 
 def vocabulary_top_k(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
@@ -146,7 +146,7 @@ def vocabulary_fit_on_train(spark: SparkSession, tables_dir: str, k: int = voc.N
 
 def vocabulary_top_k_linear(spark: SparkSession, tables_dir: str, k: int = voc.LINEAR_VOCAB_SIZE) -> DataFrame:
     docs = linear_docs(spark, tables_dir)
-    return voc.fit_vocabulary(voc.document_terms(docs, "filtered"), k)
+    return voc.fit_vocabulary(voc.document_terms(docs, "filtered", distinct_ids=True), k)
 
 
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tfidf_linear_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = linear_docs(spark, tables_dir)
     doc_terms = stored_table(spark, job_dir(spark, "doc_terms_linear", tables_dir),
-                             lambda: voc.document_terms(docs, "filtered"))
+                             lambda: voc.document_terms(docs, "filtered", distinct_ids=True))
     vocab = voc.fit_vocabulary(doc_terms, voc.LINEAR_VOCAB_SIZE)
     idf = voc.idf_weights(vocab, _n_current(spark, tables_dir))
     counts = voc.term_counts(doc_terms, vocab, voc.LINEAR_VOCAB_SIZE)
@@ -199,7 +199,7 @@ def featurize_corpus(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_V
     """
     root = job_dir(spark, "featurize_corpus", tables_dir, k)
     docs = neural_docs(spark, tables_dir)
-    doc_terms = stored_table(spark, f"{root}/doc_terms", lambda: voc.document_terms(docs, "filtered"))
+    doc_terms = stored_table(spark, f"{root}/doc_terms", lambda: voc.document_terms(docs, "filtered", distinct_ids=True))
     vocab = stored_table(spark, f"{root}/vocabulary", lambda: voc.fit_vocabulary(doc_terms, k))
     idf = stored_table(spark, f"{root}/idf", lambda: voc.idf_weights(vocab, docs.select(F.count("*")).scalar()))
 

@@ -40,6 +40,12 @@ def test_per_review_term_counts_reuse_the_review_partitioning(spark, docs):
     assert len(exchanges) == 1 and "review_id" in exchanges[0]
 
 
+def test_term_counts_of_single_rows_need_no_hash_table_of_pairs(spark, docs):
+    with static_plans(spark):
+        plan = plan_of(voc.document_terms(docs, "filtered", distinct_ids=True))
+    assert not re.search(r"Aggregate\(keys=\[[^]]*term", plan)
+
+
 def test_sequence_encoding_broadcasts_the_capped_vocabulary(spark, sf001, docs):
     vocab = corpus.vocabulary_top_k(spark, sf001)
     with static_plans(spark):

@@ -102,3 +102,13 @@ def test_vocabulary_tie_break_does_not_depend_on_partitioning(spark):
             counts[t] = counts.get(t, 0) + 1
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:17]
     assert [(r.term, r.term_count) for r in a] == want
+
+
+def test_terms_are_counted_per_row_or_per_id(spark):
+    # Made up for the test: an id that comes twice, an empty text and a null term.
+    rows = [(1, ["b", "a", "b", None]), (1, ["a"]), (2, []), (None, ["c", "c"])]
+    docs = spark.createDataFrame(rows, "review_id long, filtered array<string>")
+    per_row = sorted(map(tuple, voc.document_terms(docs, "filtered", distinct_ids=True).collect()), key=str)
+    assert per_row == sorted([(1, None, 1), (1, "a", 1), (1, "b", 2), (1, "a", 1), (None, "c", 2)], key=str)
+    per_id = sorted(map(tuple, voc.document_terms(docs, "filtered").collect()), key=str)
+    assert per_id == sorted([(1, None, 1), (1, "a", 2), (1, "b", 2), (None, "c", 2)], key=str)
