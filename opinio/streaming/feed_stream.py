@@ -2,7 +2,7 @@
 
 Deliveries land as files in a folder; each row is ``(file_name, line_no,
 arrived_at, line)``. A file-source stream reads them with an explicit schema
-in arrival order and checks every line. The digests of all passing lines are
+in arrival order and checks every line. The digests of all lines are
 kept in Spark's state store, so a resent line is recognised however long ago it
 first came, at a cost that does not grow with the history. ``foreachBatch``
 then writes each micro-batch:
@@ -49,12 +49,13 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger: i
 
 
 def with_new_digests(stream: DataFrame) -> DataFrame:
-    """Every line of a feed stream, checked, and one more row for each digest of a passing line that no earlier batch had.
+    """Every line of a feed stream, checked, and one more row for each digest of a line that no earlier batch had.
 
-    Lines have ``new`` false; the added rows have it true and only a ``digest``.
+    Lines have ``new`` false, and a ``digest`` if they pass; the added rows have ``new`` true and only a ``digest``.
+    Equal lines pass or fail alike, so that the added rows need no check of their own.
     """
     checked = FD.check_lines(stream).withColumn("digest", F.when(F.col("reason").isNull(), F.sha2("line", 256)))
-    new = checked.filter(F.col("digest").isNotNull()).select("digest").dropDuplicates(["digest"])
+    new = stream.select(F.sha2("line", 256).alias("digest")).filter(F.col("digest").isNotNull()).dropDuplicates(["digest"])
     return checked.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)), allowMissingColumns=True)
 
 

@@ -2,6 +2,7 @@
 
 import datetime
 import glob
+import hashlib
 import os
 import shutil
 import tempfile
@@ -92,3 +93,13 @@ def test_fresh_stream_refuses_a_folder_with_other_files(spark):
     with pytest.raises(ValueError):
         FS.run_feed_stream(FS.read_feed_stream(spark, landing), out, os.path.join(work, "ckpt"))
     assert os.path.exists(os.path.join(out, "someone_elses.txt"))
+
+
+def test_digests_need_no_check_of_the_lines(spark):
+    # Lines made up for the test; one of them fails the checks.
+    lines = [_line(1, "great"), _line(1, "great"), "not json"]
+    feed = spark.createDataFrame([("d", n, T0, line) for n, line in enumerate(lines)], FEED_SCHEMA)
+    checked = FS.with_new_digests(feed)
+    new = [r.digest for r in checked.filter("new").collect()]
+    assert sorted(new) == sorted(hashlib.sha256(line.encode()).hexdigest() for line in set(lines))
+    assert [r.line_no for r in FS.first_copies(checked).collect()] == [0]
