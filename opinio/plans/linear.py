@@ -10,7 +10,7 @@ from opinio.functions.splits import TRAIN_TEST, split_of, text_hash_bucket
 from opinio.models.linear import LinearModel, fit_logistic_regression, misleading_terms, score_documents
 from opinio.operators import evaluation as EV
 from opinio.operators.vocabulary import LINEAR_VOCAB_SIZE
-from opinio.plans.corpus import current, linear_docs, linear_tokens
+from opinio.plans.corpus import current, label_and_split, linear_docs, linear_tokens
 from opinio.session import job_dir, path_exists, stored_table
 from opinio.sources.json_lines import read_reviews_json, with_line_ids
 
@@ -19,6 +19,12 @@ def _model_dir(spark, tables_dir):
     return job_dir(spark, "linear_model", tables_dir)
 
 
+def stored_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``linear_docs`` with their ratings, written once: fitting and scoring read the tokens several times."""
+    return stored_table(spark, job_dir(spark, "linear_documents", tables_dir), lambda: label_and_split(
+        current(spark, tables_dir, ["review_id", "reviewText", "overall"]), ["overall"]))
+
+
 def fit_and_store(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> LinearModel:
     """Fit on the 'train' rows of the 80/20 split and write the model tables."""
     docs = docs if docs is not None else linear_docs(spark, tables_dir)
@@ -74,12 +80,12 @@ def linear_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misclassified_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test reviews that the linear model gets wrong, with the terms that misled it most; written as a table."""
     def errors():
-        docs = linear_docs(spark, tables_dir)
+        docs = stored_docs(spark, tables_dir)
         model = stored_or_fitted(spark, tables_dir, docs)
-        ratings = current(spark, tables_dir, ["review_id", "overall"])
         test = docs.filter(F.col("split") == "test")
-        wrong = stored_table(spark, f"{root}/wrong", lambda: score_documents(model, test, keep=["label", "filtered"]).filter("prediction <> label"))
-        return (wrong.join(misleading_terms(model, wrong), "review_id", "left").join(ratings, "review_id")
+        wrong = stored_table(spark, f"{root}/wrong", lambda: score_documents(
+            model, test, keep=["label", "overall", "filtered"]).filter("prediction <> label"))
+        return (wrong.join(misleading_terms(model, wrong), "review_id", "left")
                 .select("review_id", "overall", "label", "prediction", "margin",
                         F.coalesce("terms", F.array().cast("array<string>")).alias("terms")))
     root = job_dir(spark, "misclassified_reviews", tables_dir)
