@@ -27,7 +27,7 @@ def stored_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_and_store(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> LinearModel:
     """Fit on the 'train' rows of the 80/20 split and write the model tables."""
-    docs = docs if docs is not None else linear_docs(spark, tables_dir)
+    docs = docs if docs is not None else stored_docs(spark, tables_dir)
     train = docs.filter(F.col("split") == "train")
     return fit_logistic_regression(train, LINEAR_VOCAB_SIZE).save(_model_dir(spark, tables_dir))
 
