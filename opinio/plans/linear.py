@@ -48,7 +48,7 @@ def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linear_score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every current review with the stored (or newly fitted) model and write the predictions."""
     model = stored_or_fitted(spark, tables_dir)
-    scored = score_documents(model, linear_docs(spark, tables_dir), keep=["split"])
+    scored = score_documents(model, stored_docs(spark, tables_dir), keep=["split"])
     out = scored.select("review_id", "split", "margin", "probability", "prediction")
     return stored_table(spark, job_dir(spark, "linear_predictions", tables_dir), lambda: out)
 
