@@ -13,17 +13,13 @@ largely of such passages, so the chance to meet in no list is below 1e-6.
 
 "Crowded" documents, made largely of such passages or belonging to a large
 group of near copies, also meet in lists of two neighbouring values, of which
-each keeps the ``PAIRED`` smallest by hash. A long list never produces all its
-pairs: each member meets leaders of its size, first the documents with the most
-common text and then others of other components, round after round until a
-round joins no further documents.
-
-Two exact steps serve crowded documents besides. Those that share any shingle,
-sketched or not, that at most ``SHORT`` of them hold are compared. Those whose
-sets are equal but for such shingles are compared with the smallest of them: if
-two of them are similar without a rare shingle in common, both are at least as
-similar to the smallest. So only a document that is similar to very few others,
-by common passages alone and with another choice of these, can be missed.
+each keeps the ``PAIRED`` smallest by hash. A long list does not produce all its
+pairs: each member meets leaders of its size, which joins most of a large group.
+
+Two exact steps find what is still apart among crowded documents. Those that
+share any shingle, sketched or not, that at most ``SHORT`` of them hold are
+compared. Similar documents without such a shingle in common consist mostly of
+common ones; all that can be similar by these alone are compared block by block.
 """
 
 from __future__ import annotations
@@ -33,12 +29,14 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
 from opinio.llm.scratch import Scratch, lists, map_batches
 from opinio.llm.words import mix, shingle_sets, text_slices
+from opinio.operators.safety import bounded_broadcast
 
 SKETCH = 64
 LISTED = 24
@@ -47,8 +45,11 @@ SHORT = 30
 OWN_TEXT = 0.625
 #: Pairs of neighbouring sketch values by which a crowded document is listed.
 PAIRED = 16
-#: Members of a long list that all its others meet in each later round.
-LEADERS = 8
+#: Documents, and shingles of theirs, that one task compares with as many others.
+BLOCK = 1000
+BLOCK_SHINGLES = 4_000_000
+#: Shingles whose holders are compared in one matrix product.
+COLUMNS = 2048
 #: Accepted chance that the estimate rejects a pair at the required similarity.
 MISS = 1e-6
 
@@ -86,12 +87,20 @@ def _set_batch(shingle_words: int):
     return full
 
 
-def _met(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in the lists of ``entries`` (value, node, n), each of at most ``SHORT`` documents."""
-    members = entries.groupBy("value").agg(F.array_sort(F.collect_list(F.struct("node", "n"))).alias("members")).where("size(members) > 1")
+def _met(entries: DataFrame, percent: int, apart: bool = False) -> DataFrame:
+    """Pairs of documents in the lists of ``entries`` (value, node, n), each of at most ``SHORT`` documents.
+
+    With ``apart``, only pairs of different components (column ``component``): a large group of near copies, already
+    joined, would otherwise give nearly all pairs of its members again.
+    """
+    members = entries.groupBy("value").agg(F.array_sort(F.collect_list(
+        F.struct("node", "n", *["component"] * apart))).alias("members")).where("size(members) > 1")
+    similar = f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+    if apart:
+        members = members.where("exists(members, b -> b.component <> members[0].component)")
+        similar = f"a.component <> b.component and {similar}"
     return (members.select("members", F.posexplode("members").alias("at", "a"))
-            .select("a", F.explode(F.expr(f"slice(members, at + 2, {SHORT})")).alias("b"))
-            .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
+            .select("a", F.explode(F.expr(f"filter(slice(members, at + 2, {SHORT}), b -> {similar})")).alias("b"))
             .select(F.col("a.node").alias("left"), F.col("b.node").alias("right")).distinct())
 
 
@@ -119,20 +128,58 @@ def _leader_pairs(lists: DataFrame, percent: int, leaders: list[Column]) -> Data
             .select(F.least("other", "node").alias("left"), F.greatest("other", "node").alias("right")).distinct())
 
 
-def _rare_pairs(crowded: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
-    """Pairs of crowded documents that share a shingle of at most ``SHORT`` of them, or all shingles but such."""
-    sized = sets.join(crowded.select("node", "n"), "node")
-    entries = sized.select("node", "n", F.explode("shingles").alias("value"))
-    counts = entries.groupBy("value").count().where(F.col("count") <= SHORT)
-    rare = scratch.keep(entries.join(counts.select("value"), "value"), "rare")
-    removed = rare.groupBy("node").agg(F.count("*").alias("removed"), F.bit_xor(F.xxhash64("value")).alias("rest"))
-    whole = F.aggregate("shingles", F.lit(0).cast("long"), lambda sum_, value: sum_.bitwiseXOR(F.xxhash64(value)))
-    alike = sized.select("node", "n", whole.alias("whole")).join(removed, "node", "left").select(
-        "node", "n", (F.col("n") - F.coalesce("removed", F.lit(0))).alias("kept"),
-        F.col("whole").bitwiseXOR(F.coalesce("rest", F.lit(0))).alias("rest")).where(f"100 * kept >= {percent} * n")
-    smallest = alike.groupBy("kept", "rest").agg(F.min_by("node", F.struct("n", "node")).alias("first"))
-    return _met(rare, percent).union(alike.join(smallest, ["kept", "rest"]).where("node <> first").select(
-        F.least("first", "node").alias("left"), F.greatest("first", "node").alias("right"))).distinct()
+def _rare_pairs(holders: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a shingle of at most ``SHORT`` documents of ``holders``."""
+    rare = holders.groupBy("value").agg(F.count("*").alias("held")).where(F.col("held") <= SHORT).select("value")
+    return _met(holders.join(rare, "value"), percent, apart=True)
+
+
+def _block_links(percent: int):
+    def links(rows: pa.Table) -> pa.Table:
+        """Different components with similar documents, one in the first block of ``rows`` and one in the last."""
+        block, n, component = (rows[c].to_numpy() for c in ("block", "n", "component"))
+        sizes = pc.list_value_length(rows["common"]).to_numpy()
+        _, column = np.unique(pc.list_flatten(rows["common"]).to_numpy(), return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        row, column = np.repeat(np.arange(len(n)), sizes)[order], column[order]
+        a, b = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        shared = np.zeros((len(a), len(b)), np.int64)
+        for start in range(0, int(column[-1]) + 1, COLUMNS):
+            low, high = np.searchsorted(column, [start, start + COLUMNS])
+            holds = np.zeros((len(n), COLUMNS), np.float32)
+            holds[row[low:high], column[low:high] - start] = 1
+            shared += (holds[a] @ holds[b].T).astype(np.int64)
+        similar = (100 + percent) * shared >= percent * (n[a][:, None] + n[b])
+        i, j = np.nonzero(similar & (component[a][:, None] != component[b]))
+        found = np.unique(np.sort(np.stack([component[a[i]], component[b[j]]], 1), 1), axis=0)
+        return pa.table({"left": found[:, 0], "right": found[:, 1]})
+    return links
+
+
+def _common_links(crowded: DataFrame, holders: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """Pairs of components with documents that are similar by shingles of more than ``SHORT`` documents alone.
+
+    Such shingles then make up at least ``percent`` of both sets. With each set in the order from the least common
+    shingle on, two similar sets share one of the first, as too few are left behind these. Documents tied by such
+    first shingles are a family, and all of a family are compared.
+    """
+    often = holders.groupBy("value").agg(F.count("*").alias("held")).where(F.col("held") > SHORT)
+    common = holders.join(often, "value").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "value"))).alias("common"))
+    common = scratch.keep(crowded.select("node", "n", "component").join(common, "node").where(
+        f"100 * size(common) >= {percent} * n").select("node", "n", "component", F.col("common.value").alias("common")), "common")
+    first = common.select("node", F.explode(F.expr(
+        f"slice(common, 1, size(common) - cast(({percent} * n + 99) div 100 as int) + 1)")).alias("value"))
+    ties = first.join(first.groupBy("value").agg(F.min("node").alias("right")), "value").select(F.col("node").alias("left"), "right")
+    families = connected_components(ties, scratch, "families").withColumnRenamed("component", "family")
+    members = common.join(families, "node")
+    mixed = members.groupBy("family").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.size("common")) / BLOCK_SHINGLES)).alias("blocks")).where("low < high")
+    dealt = members.join(mixed.select("family", "blocks"), "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return (dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "n", "component", "common")
+            .groupBy("family", "low", "high").applyInArrow(_block_links(percent), "left long, right long").distinct())
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -221,9 +268,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     scratch.drop("listed")
     likely = scratch.keep(_likely(pairs, sketches, percent), "likely")
     scratch.drop("pairs", "classes")
-    needed = likely.select(F.col("left").alias("node")).union(likely.select("right")).union(crowded.select("node")).distinct()
+    needed = scratch.keep(likely.select(F.col("left").alias("node")).union(likely.select("right")).union(crowded.select("node")).distinct(), "needed")
+    # Few documents are compared in full: up to a fixed number of keys travel to the texts, not all texts to the keys.
+    wanted = bounded_broadcast(needed, needed.count())
     sets = scratch.keep(map_batches(
-        source.join(needed, source.doc_id == needed.node, "left_semi").dropDuplicates(["doc_id"]),
+        source.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"]),
         _set_batch(shingle_words), "node long, shingles array<long>"), "sets")
     # Most links of a group hang on its first members: those come first, and then only pairs still apart.
     nearest = likely.groupBy("right").agg(F.min("left").alias("left")).select("left", "right")
@@ -237,35 +286,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     component = F.coalesce("component", "node").alias("component")
     dense = scratch.keep(crowded.join(labels, "node", "left").select("node", "n", "sketch", component), "dense")
     dense_sets = scratch.keep(sets.join(crowded, "node", "left_semi"), "dense-sets")
-    scratch.drop("sets", "likely", "crowded")
-    now, bridges, merged, turn = dense, None, None, 0
-    while not dense.isEmpty():
-        turn += 1
-        if turn == 1:
-            pairs = _rare_pairs(now, dense_sets, scratch, percent)
-        else:
-            # Lists within one component have nothing left to join, now or later.
-            members = long_lists.select("value", "node", "n").join(now.select("node", "component"), "node")
-            mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            members = scratch.keep(members.join(mixed.select("value"), "value"), f"lists-{turn}")
-            others = [F.xxhash64("node", "value", F.lit(LEADERS * turn + i)) for i in range(LEADERS)]
-            pairs = _leader_pairs(members, percent, others)
-        ends = [now.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("left", "right")]
-        apart = pairs.join(ends[0], "left").join(ends[1], "right").where("of_left <> of_right").select("left", "right").distinct()
-        found = _confirmed(_likely(apart, dense, percent), dense_sets, percent)
+    scratch.drop("sets", "likely", "crowded", "needed")
+    merged = None
+    if not dense.isEmpty():
+        holders = dense_sets.join(dense.select("node", "n", "component"), "node").select(
+            "node", "n", "component", F.explode("shingles").alias("value"))
+        found = _confirmed(_likely(_rare_pairs(holders, percent), dense, percent), dense_sets, percent)
         ends = [dense.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in ("left", "right")]
-        found = scratch.keep(found.join(ends[0], "left").join(ends[1], "right").select(
-            F.col("of_left").alias("left"), F.col("of_right").alias("right")).distinct(), f"bridges-{turn}")
-        scratch.drop("rare" if turn == 1 else f"lists-{turn}")
-        if found.isEmpty():
-            if turn == 1:
-                continue
-            break
-        bridges = found if bridges is None else bridges.union(found)
-        merged = connected_components(bridges, scratch, f"merged-{turn}").select(
+        by_rare = scratch.keep(found.join(ends[0], "left").join(ends[1], "right").select(
+            F.col("of_left").alias("left"), F.col("of_right").alias("right")).distinct(), "bridges")
+        bridges = by_rare.union(scratch.keep(_common_links(dense, holders, scratch, percent), "common-bridges"))
+        merged = connected_components(bridges, scratch, "merged").select(
             F.col("node").alias("component"), F.col("component").alias("merged"))
-        now = dense.join(merged, "component", "left").select(
-            "node", "n", "sketch", F.coalesce("merged", "component").alias("component"))
 
     groups = groups.join(labels, "node", "left").select(*same, component)
     if merged is not None:

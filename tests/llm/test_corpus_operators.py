@@ -6,6 +6,7 @@ import random
 import re
 import tempfile
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import pytest
 import corpus_pipeline
 from opinio.llm import (contamination, language_model, near_duplicates, outliers, packing, pseudonyms, quality_classifier,
                         quotations, toxicity, warc)
+from opinio.llm.scratch import Scratch
 from opinio.llm.words import mix
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +65,26 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert got == {i: i - i % 2 if i < 120 else i for i in range(2400)}
 
 
+def test_no_link_by_common_passages_alone_is_lost(spark, monkeypatch):
+    # Each set has 8 of 12 passages of 10 shingles, every one in many sets. Two sets are similar only if they share 7.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    chosen = [c for c in combinations(range(12), 8) if sum(c) % 12 in (0, 5)] + [tuple(range(8))] * 2
+    crowded = spark.createDataFrame([(i, 80, max(i, 3)) for i in range(len(chosen))], "node long, n long, component long")
+    shingles = spark.createDataFrame([(i, 100 * p + k) for i, c in enumerate(chosen) for p in c for k in range(10)], "node long, value long")
+    scratch = Scratch(spark, "common-links")
+    got = near_duplicates._common_links(crowded, shingles.join(crowded, "node"), scratch, 75).collect()
+    expected = {(max(i, 3), j) for i, j in combinations(range(len(chosen)), 2)
+                if len(set(chosen[i]) & set(chosen[j])) >= 7 and j > 3}
+    assert len(expected) > 50 and sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_members_of_one_component_are_not_paired_again(spark):
+    entries = spark.createDataFrame([(v, i, 10, 0 if i < 20 else i) for v in range(3) for i in range(22)],
+                                    "value long, node long, n long, component long")
+    got = near_duplicates._met(entries, 75, apart=True).collect()
+    assert sorted(map(tuple, got)) == sorted([(i, j) for i in range(20) for j in (20, 21)] + [(20, 21)])
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(documents(spark, ["a"]).limit(0)).collect() == []
 
