@@ -29,22 +29,44 @@ def initial(seed: int = 0) -> dict[str, np.ndarray]:
     return {name: (draw.standard_normal(s) * (0 if "bias" in name else 0.1)).astype(np.float32) for name, s in shape.items()}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _halved(weights: np.ndarray) -> np.ndarray:
+    """The parts of both gates halved: sigmoid(x) = tanh(x / 2) / 2 + 1 / 2."""
+    return weights * np.repeat(np.array([0.5, 1], np.float32), [2 * WIDTH, WIDTH])
 
 
-def _advance(model: dict, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """One step: update gate, reset gate and candidate from the word before and the state."""
-    x, a = model["inputs"][before], h @ model["state"]
-    gates = _sigmoid(x[:, :2 * WIDTH] + a[:, :2 * WIDTH])
-    z, r = gates[:, :WIDTH], gates[:, WIDTH:]
-    n = np.tanh(x[:, 2 * WIDTH:] + r * a[:, 2 * WIDTH:])
-    return n + z * (h - n), (before, h, z, r, n, a[:, 2 * WIDTH:])
+def _advance(x: np.ndarray, weights: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """One step: update gate, reset gate and candidate from the inputs of the word before and the state, both halved."""
+    a = h @ weights
+    gates = x[:, :2 * WIDTH] + a[:, :2 * WIDTH]
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    z, r, candidate = gates[:, :WIDTH], gates[:, WIDTH:], a[:, 2 * WIDTH:]
+    n = r * candidate
+    n += x[:, 2 * WIDTH:]
+    np.tanh(n, out=n)
+    return n + z * (h - n), (h, z, r, n, candidate)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _scores(weights: np.ndarray, bias: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Scores of all choices (rows) after each state (columns), the highest being 0."""
+    x = weights.T @ states.T
+    x += bias[:, None]
+    x -= x.max(0)
+    return x
+
+
+def _log_chance(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return scores[chosen, np.arange(len(chosen))] - np.log(np.exp(scores).sum(0))
+
+
+def _errors(scores: np.ndarray, chosen: np.ndarray, size: int) -> np.ndarray:
+    """Gradient of the summed loss over ``size`` with respect to the scores."""
+    error = np.exp(scores, out=scores)
+    error /= error.sum(0)
+    error[chosen, np.arange(len(chosen))] -= 1
+    error /= size
+    return error
 
 
 def _class_of(words: np.ndarray) -> np.ndarray:
@@ -54,14 +76,13 @@ def _class_of(words: np.ndarray) -> np.ndarray:
 def log_chances(model: dict, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each word after its state; for rare words, of their class."""
     kind = _class_of(words)
-    out = _log_softmax(states @ model["classes"] + model["class_bias"])[np.arange(len(words)), kind].astype(np.float64)
+    out = _log_chance(_scores(model["classes"], model["class_bias"], states), kind).astype(np.float64)
     order = np.argsort(kind, kind="stable")
     edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
     for c in range(CLASSES):
         rows = order[edges[c]:edges[c + 1]]
         if len(rows):
-            inside = _log_softmax(states[rows] @ model["members"][c] + model["member_bias"][c])
-            out[rows] += inside[np.arange(len(rows)), words[rows] % MEMBERS]
+            out[rows] += _log_chance(_scores(model["members"][c], model["member_bias"][c], states[rows]), words[rows] % MEMBERS)
     return out
 
 
@@ -78,9 +99,10 @@ def score(model: dict, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     # A document begins as if an end of text, the last rare class, came before it.
     before = np.full(len(order), TOKENS - 1)
     running = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), "right")
+    inputs, weights = _halved(model["inputs"]), _halved(model["state"])
     states, targets, rows, held = [], [], [], 0
     for step, count in enumerate(running.tolist()):
-        h, _ = _advance(model, before[:count], h[:count])
+        h, _ = _advance(inputs[before[:count]], weights, h[:count])
         before = words[start[:count] + step]
         states.append(h)
         targets.append(before)
@@ -98,38 +120,34 @@ def score(model: dict, words: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _gradients(model: dict, before: np.ndarray, words: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
     """Gradients of the mean loss over one window (steps, lanes), and the state behind it."""
     steps, states = [], []
-    for t in range(len(words)):
-        h, kept = _advance(model, before[t], h)
+    weights = _halved(model["state"])
+    for x in _halved(model["inputs"])[before]:
+        h, kept = _advance(x, weights, h)
         steps.append(kept)
         states.append(h)
     s, y = np.concatenate(states), words.ravel()
-    kind, rows, grad = _class_of(y), np.arange(y.size), {k: np.zeros_like(v) for k, v in model.items()}
-    error = np.exp(_log_softmax(s @ model["classes"] + model["class_bias"]))
-    error[rows, kind] -= 1
-    error /= y.size
-    grad["classes"], grad["class_bias"] = s.T @ error, error.sum(0)
-    back = error @ model["classes"].T
+    kind, grad = _class_of(y), {k: np.zeros_like(v) for k, v in model.items()}
+    error = _errors(_scores(model["classes"], model["class_bias"], s), kind, y.size)
+    grad["classes"], grad["class_bias"] = (error @ s).T, error.sum(1)
+    back = error.T @ model["classes"].T
     for c in np.unique(kind[kind < CLASSES]):
         at = np.flatnonzero(kind == c)
-        inside = np.exp(_log_softmax(s[at] @ model["members"][c] + model["member_bias"][c]))
-        inside[np.arange(len(at)), y[at] % MEMBERS] -= 1
-        inside /= y.size
-        grad["members"][c], grad["member_bias"][c] = s[at].T @ inside, inside.sum(0)
-        back[at] += inside @ model["members"][c].T
-    back, later = back.reshape(*words.shape, WIDTH), 0.0
-    to_inputs, to_state = np.empty((2, *words.shape, 3 * WIDTH), np.float32)
+        inside = _errors(_scores(model["members"][c], model["member_bias"][c], s[at]), y[at] % MEMBERS, y.size)
+        grad["members"][c], grad["member_bias"][c] = (inside @ s[at]).T, inside.sum(1)
+        back[at] += inside.T @ model["members"][c].T
+    # What the gradient of each state is multiplied with, for all steps at once.
+    old, z, r, n, candidate = (np.stack(part) for part in zip(*steps))
+    by_new = (1 - z) * (1 - n * n)
+    factors = np.stack([(old - n) * z * (1 - z), by_new * candidate * r * (1 - r), by_new * r], 2)
+    to_state, now, later = np.empty_like(factors), back.reshape(old.shape), 0.0
     for t in range(len(words) - 1, -1, -1):
-        now, (_, old, z, r, n, candidate) = back[t] + later, steps[t]
-        dn = now * (1 - z) * (1 - n * n)
-        dx, da = to_inputs[t], to_state[t]
-        dx[:, :WIDTH] = now * (old - n) * z * (1 - z)
-        dx[:, WIDTH:2 * WIDTH] = dn * candidate * r * (1 - r)
-        dx[:, 2 * WIDTH:] = dn
-        da[:, :2 * WIDTH] = dx[:, :2 * WIDTH]
-        da[:, 2 * WIDTH:] = dn * r
-        later = now * z + da @ model["state"].T
+        now[t] += later
+        np.multiply(now[t, :, None], factors[t], out=to_state[t])
+        later = now[t] * z[t] + to_state[t].reshape(-1, 3 * WIDTH) @ model["state"].T
     # The whole window adds to the shared weights at once.
-    grad["state"] = np.concatenate([kept[1] for kept in steps]).T @ to_state.reshape(-1, 3 * WIDTH)
+    grad["state"] = old.reshape(-1, WIDTH).T @ to_state.reshape(-1, 3 * WIDTH)
+    to_inputs = to_state
+    to_inputs[:, :, 2] = now * by_new
     order = np.argsort(before, axis=None, kind="stable")
     seen, first = np.unique(before.ravel()[order], return_index=True)
     grad["inputs"][seen] = np.add.reduceat(to_inputs.reshape(-1, 3 * WIDTH)[order], first)
