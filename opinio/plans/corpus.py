@@ -126,22 +126,21 @@ def split_by_text_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- vocabularies and features
 
-def _neural_doc_terms(spark, tables_dir, train_only=False):
-    docs = neural_docs(spark, tables_dir)
-    if train_only:
-        docs = docs.filter(F.col("split") == "train")
-    return voc.document_terms(docs, "filtered", distinct_ids=True)
+def neural_doc_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ``(review_id, term, tf)`` of the neural tokens of all current reviews."""
+    return stored_table(spark, job_dir(spark, "doc_terms_neural", tables_dir),
+                        lambda: voc.document_terms(neural_docs(spark, tables_dir), "filtered", distinct_ids=True))
 
 
 def vocabulary_top_k(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """Fit and write the neural vocabulary over all current reviews."""
     return stored_table(spark, job_dir(spark, f"vocabulary_neural_{k}", tables_dir),
-                        lambda: voc.fit_vocabulary(_neural_doc_terms(spark, tables_dir), k))
+                        lambda: voc.fit_vocabulary(neural_doc_terms(spark, tables_dir), k))
 
 
 def vocabulary_fit_on_train(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """Fit the neural vocabulary on training reviews only, so evaluation text cannot leak in."""
-    return voc.fit_vocabulary(_neural_doc_terms(spark, tables_dir, train_only=True), k)
+    return voc.fit_vocabulary(with_split(neural_doc_terms(spark, tables_dir)).filter(F.col("split") == "train"), k)
 
 
 def vocabulary_top_k_linear(spark: SparkSession, tables_dir: str, k: int = voc.LINEAR_VOCAB_SIZE) -> DataFrame:
@@ -153,12 +152,6 @@ def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return voc.token_index(vocabulary_top_k(spark, tables_dir))
 
 
-def neural_doc_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored ``(review_id, term, tf)`` of the neural tokens of all current reviews."""
-    return stored_table(spark, job_dir(spark, "doc_terms_neural", tables_dir),
-                        lambda: _neural_doc_terms(spark, tables_dir))
-
-
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     doc_terms = neural_doc_terms(spark, tables_dir)
     vocab = vocabulary_top_k(spark, tables_dir)

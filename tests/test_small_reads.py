@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from opinio import session
+from opinio.plans import corpus
 from opinio.sources.tables import read_reviews
 
 
@@ -11,3 +12,9 @@ def test_derived_tables_are_read_in_small_parts(spark, sf0001, tmp_path, monkeyp
     for table in (session.stored_table(spark, str(tmp_path / "sizes"), lambda: parts), session.written_once(parts, "sizes")):
         assert table.agg(F.max("size")).first()[0] <= 5_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_vocabularies_read_the_stored_terms(spark, sf0001):
+    for build in (corpus.vocabulary_top_k, corpus.vocabulary_fit_on_train):
+        files = build(spark, sf0001).inputFiles()
+        assert files and not any("reviews.parquet" in f for f in files), build.__name__
