@@ -132,6 +132,12 @@ def neural_doc_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda: voc.document_terms(neural_docs(spark, tables_dir), "filtered", distinct_ids=True))
 
 
+def linear_doc_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ``(review_id, term, tf)`` of the linear tokens of all current reviews."""
+    return stored_table(spark, job_dir(spark, "doc_terms_linear", tables_dir),
+                        lambda: voc.document_terms(linear_docs(spark, tables_dir), "filtered", distinct_ids=True))
+
+
 def vocabulary_top_k(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_VOCAB_SIZE) -> DataFrame:
     """Fit and write the neural vocabulary over all current reviews."""
     return stored_table(spark, job_dir(spark, f"vocabulary_neural_{k}", tables_dir),
@@ -144,8 +150,7 @@ def vocabulary_fit_on_train(spark: SparkSession, tables_dir: str, k: int = voc.N
 
 
 def vocabulary_top_k_linear(spark: SparkSession, tables_dir: str, k: int = voc.LINEAR_VOCAB_SIZE) -> DataFrame:
-    docs = linear_docs(spark, tables_dir)
-    return voc.fit_vocabulary(voc.document_terms(docs, "filtered", distinct_ids=True), k)
+    return voc.fit_vocabulary(linear_doc_terms(spark, tables_dir), k)
 
 
 def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,9 +180,7 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_linear_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = linear_docs(spark, tables_dir)
-    doc_terms = stored_table(spark, job_dir(spark, "doc_terms_linear", tables_dir),
-                             lambda: voc.document_terms(docs, "filtered", distinct_ids=True))
+    doc_terms = linear_doc_terms(spark, tables_dir)
     vocab = voc.fit_vocabulary(doc_terms, voc.LINEAR_VOCAB_SIZE)
     idf = voc.idf_weights(vocab, _n_current(spark, tables_dir))
     counts = voc.term_counts(doc_terms, vocab, voc.LINEAR_VOCAB_SIZE)
