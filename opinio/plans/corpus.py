@@ -210,9 +210,10 @@ def featurize_corpus(spark: SparkSession, tables_dir: str, k: int = voc.NEURAL_V
 # ---------------------------------------------------------------- sequences
 
 def encode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = neural_docs(spark, tables_dir)
+    """Every current review's filtered tokens as vocabulary indices, written as a table."""
     vocab = vocabulary_top_k(spark, tables_dir)
-    return voc.encode_tokens(docs, "filtered", vocab, voc.NEURAL_VOCAB_SIZE)
+    return stored_table(spark, job_dir(spark, "encoded_tokens", tables_dir), lambda: voc.encode_tokens(
+        neural_docs(spark, tables_dir), "filtered", vocab, voc.NEURAL_VOCAB_SIZE))
 
 
 def pad_truncate(spark: SparkSession, tables_dir: str, length: int = voc.SEQUENCE_LENGTH) -> DataFrame:

@@ -15,6 +15,6 @@ def test_derived_tables_are_read_in_small_parts(spark, sf0001, tmp_path, monkeyp
 
 
 def test_vocabularies_read_the_stored_terms(spark, sf0001):
-    for build in (corpus.vocabulary_top_k, corpus.vocabulary_fit_on_train, corpus.vocabulary_top_k_linear):
+    for build in (corpus.vocabulary_top_k, corpus.vocabulary_fit_on_train, corpus.vocabulary_top_k_linear, corpus.encode_tokens):
         files = build(spark, sf0001).inputFiles()
         assert files and not any("reviews.parquet" in f for f in files), build.__name__
