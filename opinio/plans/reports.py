@@ -63,9 +63,10 @@ def term_sentiment_share(spark: SparkSession, tables_dir: str, min_docs: int = 2
 
 
 def oov_rate_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of tokens per split unknown to a vocabulary fitted on the training split."""
+    """Share of tokens per split unknown to a vocabulary fitted on the training split, written as a table."""
     vocab = vocabulary_fit_on_train(spark, tables_dir)
-    return P.oov_rate_by_split(neural_docs(spark, tables_dir), vocab, NEURAL_VOCAB_SIZE)
+    return stored_table(spark, job_dir(spark, "oov_rates", tables_dir),
+                        lambda: P.oov_rate_by_split(neural_docs(spark, tables_dir), vocab, NEURAL_VOCAB_SIZE))
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

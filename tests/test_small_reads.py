@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from opinio import session
-from opinio.plans import corpus
+from opinio.plans import corpus, reports
 from opinio.sources.tables import read_reviews
 
 
@@ -15,6 +15,7 @@ def test_derived_tables_are_read_in_small_parts(spark, sf0001, tmp_path, monkeyp
 
 
 def test_vocabularies_read_the_stored_terms(spark, sf0001):
-    for build in (corpus.vocabulary_top_k, corpus.vocabulary_fit_on_train, corpus.vocabulary_top_k_linear, corpus.encode_tokens):
+    for build in (corpus.vocabulary_top_k, corpus.vocabulary_fit_on_train, corpus.vocabulary_top_k_linear, corpus.encode_tokens,
+                  reports.oov_rate_by_split):
         files = build(spark, sf0001).inputFiles()
         assert files and not any("reviews.parquet" in f for f in files), build.__name__
